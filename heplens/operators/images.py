@@ -223,9 +223,26 @@ def _channel_means(raster: pa.Array, channels: pa.Array, height: pa.Array) -> pa
     return to_list_array(out, pa.float64())
 
 
-def channel_mean_features(samples: DataFrame) -> DataFrame:
-    """Global mean of each channel of the scaled tensor, one small array per sample."""
-    return samples.withColumn("features", _channel_means("raster", "channels", "height"))
+def channel_mean_features(samples: DataFrame, from_tensor: str | None = None) -> DataFrame:
+    """Global mean of each channel of the scaled tensor, one small array per sample.
+
+    By default the means are computed from the raster bytes; with
+    ``from_tensor`` they are taken of that tensor column (with ``c, h, w``),
+    for example of a preprocessed, augmented tensor.
+    """
+    if from_tensor is None:
+        return samples.withColumn("features", _channel_means("raster", "channels", "height"))
+    udf = _tensor_means()
+    return samples.withColumn("features", udf(from_tensor, "c", "h", "w")).drop(from_tensor)
+
+
+def _tensor_means():
+    @F.arrow_udf(DOUBLES)
+    def means(pixels: pa.Array, c: pa.Array, h: pa.Array, w: pa.Array) -> pa.Array:
+        rows = list_rows(pixels)
+        return to_list_array([None if x is None else K.channel_means(x.reshape(s))
+                              for x, s in zip(rows, _shapes(c, h, w))], pa.float64())
+    return means
 
 
 _STATS_TYPE = T.StructType([
