@@ -44,10 +44,11 @@ def _channel_expr(channels: dict[str, int]):
 
 
 def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
-                   channels: dict[str, int] | None = None) -> DataFrame:
+                   channels: dict[str, int] | None = None, side: int = IMAGE_SIDE) -> DataFrame:
     """One row per distinct path with its dataset, split, class and sample flag.
 
-    Rows equal in path are copies of one file, so any one is kept.  The
+    Rows equal in path are copies of one file, so any one is kept.  ``side``
+    is the expected height and per-channel width of an image.  The
     sample test uses the path only: split ``Train`` or ``Test`` (case
     sensitive), class and file names not starting with a dot, and a name
     ending in ``.png`` in any case.  Path text is kept byte for byte.
@@ -72,7 +73,8 @@ def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
             .withColumn("is_sample", F.coalesce(is_sample, F.lit(False)))
             .withColumn("split", F.when(F.col("is_sample"), F.try_element_at(parts, F.lit(1))))
             .withColumn("class_name", F.when(F.col("is_sample"), F.try_element_at(parts, F.lit(2))))
-            .withColumn("channels", F.when(F.col("is_sample"), _channel_expr(channels))))
+            .withColumn("channels", F.when(F.col("is_sample"), _channel_expr(channels)))
+            .withColumn("_side", F.lit(side)))
 
 
 _DECODED_TYPE = T.StructType([
@@ -84,12 +86,13 @@ _DECODED_TYPE = T.StructType([
 
 
 @F.arrow_udf(_DECODED_TYPE)
-def _decode_batch(content: pa.Array, is_sample: pa.Array, channels: pa.Array) -> pa.Array:
+def _decode_batch(content: pa.Array, is_sample: pa.Array, channels: pa.Array, side: pa.Array) -> pa.Array:
     contents = content.to_pylist()
     samples = is_sample.to_pylist()
     chans = channels.to_pylist()
+    sides = side.to_pylist()
     status, heights, widths, rasters = [], [], [], []
-    for data, sample, c in zip(contents, samples, chans):
+    for data, sample, c, n in zip(contents, samples, chans, sides):
         if not sample:
             status.append("not_sample"); heights.append(None); widths.append(None); rasters.append(None)
             continue
@@ -99,7 +102,7 @@ def _decode_batch(content: pa.Array, is_sample: pa.Array, channels: pa.Array) ->
             status.append("undecodable"); heights.append(None); widths.append(None); rasters.append(None)
             continue
         h, w = grey.shape
-        ok = c is not None and h == IMAGE_SIDE and w == IMAGE_SIDE * c
+        ok = c is not None and h == n and w == n * c
         status.append("ok" if ok else "bad_shape")
         heights.append(h)
         widths.append(w)
@@ -117,11 +120,11 @@ def decode_files(classified: DataFrame) -> DataFrame:
     The SHA-256 of the original bytes identifies identical files without
     shuffling the bytes themselves.
     """
-    decoded = _decode_batch(F.col("content"), F.col("is_sample"), F.col("channels"))
+    decoded = _decode_batch(F.col("content"), F.col("is_sample"), F.col("channels"), F.col("_side"))
     return (classified
             .withColumn("_d", decoded)
             .withColumn("content_sha256", F.sha2(F.col("content"), 256))
-            .select("*", "_d.*").drop("_d"))
+            .select("*", "_d.*").drop("_d", "_side"))
 
 
 def with_labels(accepted: DataFrame) -> DataFrame:
@@ -149,7 +152,8 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 
 def ingest_image_archives(blobs: DataFrame, samples_path: str, quarantine_path: str,
-                          root: str = DEFAULT_ROOT, channels: dict[str, int] | None = None) -> DataFrame:
+                          root: str = DEFAULT_ROOT, channels: dict[str, int] | None = None,
+                          side: int = IMAGE_SIDE) -> DataFrame:
     """Validate, label and store samples; store rejected files with their reason.
 
     The sample table is partitioned by dataset and split.  Both tables are
@@ -157,7 +161,7 @@ def ingest_image_archives(blobs: DataFrame, samples_path: str, quarantine_path:
     input replaces partitions with identical rows and adds none.  Returns the
     stored sample table.
     """
-    decoded = decode_files(classify_files(blobs, root, channels)).persist()
+    decoded = decode_files(classify_files(blobs, root, channels, side)).persist()
     try:
         write_table(rejected_files(decoded), quarantine_path, ["dataset"])
         stored = write_table(accepted_samples(decoded), samples_path, ["dataset", "split"])
