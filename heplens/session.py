@@ -14,16 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings this library relies on.  Arrow batches of 64 rows keep a batch of
-# 13x224x224 float tensors near 160 MB; adaptive execution coalesces small
-# shuffle partitions, splits skewed ones and turns joins whose build side is
-# measured below the threshold into broadcast joins at run time.
+# Settings this library relies on.  A 13x224x224 float tensor is 2.6 MB, so
+# Arrow batches are capped at 16 rows and 32 MB on the way into Python: the
+# matching output batch of a resize then stays near 42 MB per task instead of
+# claiming a large share of an executor's off-heap memory.  Adaptive execution
+# coalesces small shuffle partitions, splits skewed ones and turns joins whose
+# build side is measured below the threshold into broadcast joins at run time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "33554432",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
@@ -31,12 +34,22 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str = "local[*]", app_name: str = "heplens",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    A local master runs every task inside the one driver JVM, so it gets a
+    driver heap sized for several image batches at once (``LOCAL_DRIVER_MEMORY``)
+    unless ``extra`` names another; on a cluster, executor memory is the
+    deployment's choice.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
@@ -46,6 +59,30 @@ def build_session(master: str = "local[*]", app_name: str = "heplens",
     return spark
 
 
+TENSOR_BATCH_ROWS = 16
+TENSOR_BATCH_BYTES = 32 * 1024 * 1024
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Cap the session's Arrow batches for wide tensor rows.
+
+    Called by the tensor operators, so a session built elsewhere, with
+    Spark's default of 10,000 rows per batch, does not send hundreds of
+    megabytes per task through one Arrow batch.  Smaller existing limits are
+    kept.  The settings are read when a query runs, so the cap applies to
+    every query started afterwards in the session.
+    """
+    for key, cap in (("spark.sql.execution.arrow.maxRecordsPerBatch", TENSOR_BATCH_ROWS),
+                     ("spark.sql.execution.arrow.maxBytesPerBatch", TENSOR_BATCH_BYTES)):
+        current = spark.conf.get(key, None)
+        try:
+            value = int(current) if current is not None else 0
+        except ValueError:
+            value = 0
+        if value <= 0 or value > cap:
+            spark.conf.set(key, str(cap))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint directory.
 
