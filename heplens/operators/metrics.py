@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from heplens.functions.columns import argmax_first, bce_with_logits, micros
 from heplens.operators.ranking import running_totals, with_value_buckets
+from heplens.sources.tables import stage_table
 
 GROUP = ["run_name", "stage", "epoch", "split"]
 PASS_ATTEMPT = GROUP + ["attempt"]
@@ -62,13 +63,33 @@ def roc_auc(scored: DataFrame, keys: Sequence[str] = GROUP, score: str = "logit"
     """Exact area under the ROC curve per group, ties counting half.
 
     ``auc = sum over distinct scores of pos*(2*neg_below + neg) / (2*P*N)``,
-    null when a group has only one class.  Pair counts are summed as
+    null when a group has only one class.  The distinct scores of a group are
+    cut into ordered value buckets: pairs inside a bucket come from a running
+    sum within ``(group, bucket)``, pairs across buckets from the small
+    per-bucket totals, so the counts are read once, no group is sorted in a
+    single task and nothing is joined back.  Pair counts are summed as
     ``decimal(38,0)`` so billions of rows stay exact.
     """
     keys = list(keys)
+    big = "decimal(38,0)"
     counts = with_value_buckets(score_counts(scored, keys, score, label), score)
-    below = running_totals(counts, keys, [score], ["neg"])
-    return _auc_from_below(below, keys).select(*keys, "n", "n_pos", "auc")
+    inside = Window.partitionBy(*keys, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    within = counts.withColumn("_nb", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
+    per_bucket = within.groupBy(*keys, "bucket").agg(
+        F.sum(F.col("pos").cast(big) * (F.col("_nb") * 2 + F.col("neg")).cast(big)).alias("_pairs_in"),
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    lower = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    across = per_bucket.withColumn("_neg_lower", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    pairs = F.col("_pairs_in") + F.col("pos").cast(big) * (F.col("_neg_lower") * 2).cast(big)
+    return (across.groupBy(*keys).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("n"),
+        F.sum("pos").alias("n_pos"),
+        F.sum("neg").alias("_n_neg"),
+        F.sum(pairs).alias("_pairs"))
+        .withColumn("auc", F.when((F.col("n_pos") > 0) & (F.col("_n_neg") > 0),
+                                  F.col("_pairs").cast("double")
+                                  / (F.col("n_pos").cast("double") * F.col("_n_neg").cast("double") * 2.0)))
+        .select(*keys, "n", "n_pos", "auc"))
 
 
 def roc_curve(scored: DataFrame, keys: Sequence[str] = GROUP, score: str = "logit",
@@ -82,7 +103,9 @@ def roc_curve(scored: DataFrame, keys: Sequence[str] = GROUP, score: str = "logi
     rates is prepended as point 0.
     """
     keys = list(keys)
-    counts = with_value_buckets(score_counts(scored, keys, score, label), score)
+    # The counts and the flagged points are each read several times below
+    # (totals, per-bucket offsets, rows), so both are stored once.
+    counts = stage_table(with_value_buckets(score_counts(scored, keys, score, label), score), "roc-counts")
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                                        F.max(score).alias("_top"))
     totals = totals.filter((F.col("P") > 0) & (F.col("N") > 0))
@@ -91,7 +114,9 @@ def roc_curve(scored: DataFrame, keys: Sequence[str] = GROUP, score: str = "logi
     same_step = (F.col("prev_pos") == F.col("pos")) & (F.col("prev_neg") == F.col("neg"))
     flagged = below.withColumn(
         "keep", (F.col(score) == F.col("_top")) | F.col("prev_pos").isNull() | ~same_step)
-    flagged = flagged.withColumn("kept", F.col("keep").cast("long"))
+    flagged = stage_table(flagged.withColumn("kept", F.col("keep").cast("long"))
+                          .select(*keys, "bucket", score, "keep", "kept", "P", "N", "pos_below", "neg_below"),
+                          "roc-flagged")
     ranked = running_totals(flagged, keys, [score], ["kept"])
     kept_total = flagged.groupBy(*keys).agg(F.sum("kept").alias("_kept_total"))
     points = (ranked.filter("keep").join(kept_total, keys)
@@ -183,14 +208,18 @@ def epoch_durations(logit_rows: DataFrame, late_minutes: int = 30) -> DataFrame:
     """Wall time, throughput and late batches of each scored pass.
 
     A batch is late when its first scoring time exceeds the pass's lower
-    median batch time by more than ``late_minutes``.
+    median batch time by more than ``late_minutes``.  The raw rows are
+    deduplicated and reduced to one row per batch in a single pass; the pass
+    totals, the median and the late count all read that stored batch table.
     """
-    rows = logit_rows.distinct()
-    passes = rows.groupBy(*PASS_ATTEMPT).agg(
-        F.count("*").alias("n_rows"), F.min("scored_at").alias("first_scored"),
-        F.max("scored_at").alias("last_scored"))
-    batches = (rows.groupBy(*PASS_ATTEMPT, "batch_id").agg(F.min("scored_at").alias("_t"))
-               .withColumn("_us", micros("_t")))
+    batches = stage_table(
+        logit_rows.distinct().groupBy(*PASS_ATTEMPT, "batch_id").agg(
+            F.count("*").alias("_rows"), F.min("scored_at").alias("_t"), F.max("scored_at").alias("_t_last"))
+        .withColumn("_us", micros("_t")),
+        "batch-times")
+    passes = batches.groupBy(*PASS_ATTEMPT).agg(
+        F.sum("_rows").alias("n_rows"), F.min("_t").alias("first_scored"),
+        F.max("_t_last").alias("last_scored"))
     median = lower_median(batches, PASS_ATTEMPT, "_us")
     late = (batches.join(median, PASS_ATTEMPT)
             .groupBy(*PASS_ATTEMPT)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heplens.session import work_path
+
 SCHEMAS = {
     "image_blobs": "path string, archive string, modified timestamp_ntz, n_bytes bigint, content binary",
     "job_submissions": ("submit_id bigint, script string, trainer string, argv string, queue string, "
@@ -49,3 +51,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write an intermediate result once below the checkpoint directory and read it back.
+
+    Used where a plan would otherwise consume an expensive input several
+    times (a self-join, a running total joined back to its own rows): Spark
+    recomputes every consumer from the source unless a shuffle happens to be
+    reused, so decoding or deduplicating the raw rows would run once per
+    consumer.  The stored copy lives on the shared checkpoint storage, so it
+    also survives the loss of the executors that wrote it.
+    """
+    return write_table(df, work_path(df.sparkSession, name), partition_by)
