@@ -28,9 +28,10 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.decode_files(ingest.classify_files(_blobs(spark, data_dir)))
 
 
-def accepted(spark: SparkSession, data_dir: str, keep_digest: bool = False) -> DataFrame:
-    """Accepted, labelled samples decoded from the raw listing."""
-    return ingest.accepted_samples(_decoded(spark, data_dir), keep_digest)
+def accepted(spark: SparkSession, data_dir: str, keep_digest: bool = False,
+             with_raster: bool = True) -> DataFrame:
+    """Accepted, labelled samples decoded from the raw listing (decoded once per job)."""
+    return ingest.accepted_samples(_decoded(spark, data_dir), keep_digest, with_raster=with_raster)
 
 
 def _tensors(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
@@ -58,22 +59,22 @@ def dataset_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class folder to label dictionary per dataset, shared by both splits."""
-    return images.label_index(accepted(spark, data_dir))
+    return images.label_index(accepted(spark, data_dir, with_raster=False))
 
 
 def class_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted samples and positive share per dataset and split."""
-    return images.class_balance(accepted(spark, data_dir))
+    return images.class_balance(accepted(spark, data_dir, with_raster=False))
 
 
 def duplicate_images_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted images whose bytes appear under more than one path."""
-    return images.duplicate_images(accepted(spark, data_dir, keep_digest=True))
+    return images.duplicate_images(accepted(spark, data_dir, keep_digest=True, with_raster=False))
 
 
 def split_leakage_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, test images with identical copies in the training split."""
-    return images.split_leakage_check(accepted(spark, data_dir, keep_digest=True))
+    return images.split_leakage_check(accepted(spark, data_dir, keep_digest=True, with_raster=False))
 
 
 def channel_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def max_pool_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augment_draws_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draws of the flips and the rotation for every training sample of pass (42, 1, 0)."""
-    train = accepted(spark, data_dir).filter(F.col("split") == "Train")
+    train = accepted(spark, data_dir, with_raster=False).filter(F.col("split") == "Train")
     return images.augment_draws(train, 42, 1, 0)
 
 
@@ -145,12 +146,12 @@ def channel_mean_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffle_epoch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible order of every split's samples for pass (42, 1, 0)."""
-    return batching.shuffle_epoch(accepted(spark, data_dir), 42, 1, 0).drop("n")
+    return batching.shuffle_epoch(accepted(spark, data_dir, with_raster=False), 42, 1, 0).drop("n")
 
 
 def assign_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of 128 in shuffled order; the partial last training batch is dropped."""
-    ranked = batching.shuffle_epoch(accepted(spark, data_dir), 42, 1, 0)
+    ranked = batching.shuffle_epoch(accepted(spark, data_dir, with_raster=False), 42, 1, 0)
     return batching.assign_batches(ranked, 128, ("Train",))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heplens.sources.png import PngError, decode_grey
-from heplens.sources.tables import write_table
+from heplens.sources.tables import stage_table, write_table
 
 DEFAULT_ROOT = "file:/scratch/datasets/"
 # Channel count of each dataset's images: Tau has 13 planes, Top 8, and
@@ -135,13 +135,23 @@ def with_labels(accepted: DataFrame) -> DataFrame:
     return accepted.join(ranked, ["dataset", "class_name"])
 
 
-def accepted_samples(decoded: DataFrame, keep_digest: bool = False) -> DataFrame:
-    """Accepted samples in the sample-table layout (optionally with the content digest)."""
+def accepted_samples(decoded: DataFrame, keep_digest: bool = False, stage: bool = True,
+                     with_raster: bool = True) -> DataFrame:
+    """Accepted samples in the sample-table layout (optionally with the content digest).
+
+    The label dictionary is built from the accepted rows and joined back to
+    them, so the accepted rows are read twice.  With ``stage`` they are
+    stored once first and the image decoding runs once; pass ``False`` when
+    ``decoded`` is already stored or persisted.  Without ``with_raster`` the
+    pixels are left out, for jobs that only count, compare or order samples.
+    """
+    cols = [c for c in ACCEPTED_COLUMNS if with_raster or c != "raster"]
+    cols += ["content_sha256"] if keep_digest else []
     ok = (decoded.filter(F.col("status") == "ok")
           .withColumn("sample_id", F.col("rest")))
-    labelled = with_labels(ok)
-    cols = ACCEPTED_COLUMNS + (["content_sha256"] if keep_digest else [])
-    return labelled.select(*cols)
+    if stage:
+        ok = stage_table(ok.select(*[c for c in cols if c != "label"]), "accepted")
+    return with_labels(ok).select(*cols)
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
@@ -164,7 +174,7 @@ def ingest_image_archives(blobs: DataFrame, samples_path: str, quarantine_path:
     decoded = decode_files(classify_files(blobs, root, channels, side)).persist()
     try:
         write_table(rejected_files(decoded), quarantine_path, ["dataset"])
-        stored = write_table(accepted_samples(decoded), samples_path, ["dataset", "split"])
+        stored = write_table(accepted_samples(decoded, stage=False), samples_path, ["dataset", "split"])
     finally:
         decoded.unpersist()
     return stored.select(*ACCEPTED_COLUMNS)
