@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from heplens.functions import tensors as K
 from heplens.functions.arrow import list_rows, to_list_array
 from heplens.functions.columns import uniform_draw
-from heplens.session import limit_arrow_batches
+from heplens.session import prepare_python_udfs
 
 FLOATS = T.ArrayType(T.FloatType())
 DOUBLES = T.ArrayType(T.DoubleType())
@@ -58,7 +58,7 @@ def tensors_from_rasters(samples: DataFrame) -> DataFrame:
     ``raster[y, x*C + c] / 255``.  The accepted-sample table guarantees a
     raster width of ``W*C``; any other width raises rather than emitting a row.
     """
-    limit_arrow_batches(samples.sparkSession)
+    prepare_python_udfs(samples.sparkSession)
     return (samples
             .withColumn("c", F.col("channels"))
             .withColumn("h", F.col("height"))
@@ -87,7 +87,7 @@ def _map_tensor(kernel, extra_count: int = 0):
 
 def pad_tensors(tensors: DataFrame, left: int = 2, right: int = 1, top: int = 2, bottom: int = 1) -> DataFrame:
     """Zero-pad the spatial axes; 125 becomes 128 with the default (2, 1, 2, 1)."""
-    limit_arrow_batches(tensors.sparkSession)
+    prepare_python_udfs(tensors.sparkSession)
     udf = _map_tensor(lambda x: K.pad(x, left, right, top, bottom))
     return (tensors.withColumn("pixels", udf("pixels", "c", "h", "w"))
             .withColumn("h", F.col("h") + top + bottom)
@@ -96,7 +96,7 @@ def pad_tensors(tensors: DataFrame, left: int = 2, right: int = 1, top: int = 2,
 
 def resize_tensors(tensors: DataFrame, out_h: int = 224, out_w: int = 224) -> DataFrame:
     """Bilinear resize of every channel, half-pixel centres, no antialiasing."""
-    limit_arrow_batches(tensors.sparkSession)
+    prepare_python_udfs(tensors.sparkSession)
     udf = _map_tensor(lambda x: K.resize_bilinear(x, out_h, out_w))
     return (tensors.withColumn("pixels", udf("pixels", "c", "h", "w"))
             .withColumn("h", F.lit(out_h)).withColumn("w", F.lit(out_w)))
@@ -104,7 +104,7 @@ def resize_tensors(tensors: DataFrame, out_h: int = 224, out_w: int = 224) -> Da
 
 def max_pool_tensors(tensors: DataFrame, kernel: int = 3, stride: int = 2, padding: int = 1) -> DataFrame:
     """Max pooling of every channel; padded cells never win."""
-    limit_arrow_batches(tensors.sparkSession)
+    prepare_python_udfs(tensors.sparkSession)
     udf = _map_tensor(lambda x: K.max_pool(x, kernel, stride, padding))
 
     def side(n):
@@ -142,7 +142,7 @@ def random_flips(tensors: DataFrame, seed: int = 42, stage: int = 1, epoch: int
                .withColumn("hflip", draw(seed, stage, epoch, HFLIP) < p)
                .withColumn("vflip", draw(seed, stage, epoch, VFLIP) < p))
     code = F.col("hflip").cast("int") + F.col("vflip").cast("int") * 2
-    limit_arrow_batches(tensors.sparkSession)
+    prepare_python_udfs(tensors.sparkSession)
     udf = _map_tensor(_flip_kernel, 1)
     return flipped.withColumn("pixels", udf("pixels", "c", "h", "w", code))
 
@@ -151,7 +151,7 @@ def random_rotate(tensors: DataFrame, degrees: float = 60.0, seed: int = 42, sta
                   epoch: int = 0) -> DataFrame:
     """Rotation by ``(2u - 1) * degrees``, nearest neighbour, zero fill, same size."""
     angle = (draw(seed, stage, epoch, ROTATE) * 2.0 - 1.0) * float(degrees)
-    limit_arrow_batches(tensors.sparkSession)
+    prepare_python_udfs(tensors.sparkSession)
     udf = _map_tensor(lambda x, a: K.rotate(x, a), 1)
     return (tensors.withColumn("angle", angle)
             .withColumn("pixels", udf("pixels", "c", "h", "w", F.col("angle"))))
@@ -200,7 +200,7 @@ def preprocess(samples: DataFrame, preset: str, seed: int = 42, stage: int = 1,
     if spec["pad"]:
         left, right, top, bottom = spec["pad"]
         h, w = h + top + bottom, w + left + right
-    limit_arrow_batches(samples.sparkSession)
+    prepare_python_udfs(samples.sparkSession)
     udf = _preprocess_udf(preset)
     train = F.col("split") == "Train"
     return (samples
@@ -238,7 +238,7 @@ def channel_mean_features(samples: DataFrame, from_tensor: str | None = None) ->
     ``from_tensor`` they are taken of that tensor column (with ``c, h, w``),
     for example of a preprocessed, augmented tensor.
     """
-    limit_arrow_batches(samples.sparkSession)
+    prepare_python_udfs(samples.sparkSession)
     if from_tensor is None:
         return samples.withColumn("features", _channel_means("raster", "channels", "height"))
     udf = _tensor_means()
@@ -283,7 +283,7 @@ def channel_statistics(samples: DataFrame) -> DataFrame:
     Each sample contributes exact integer sums per channel; Spark adds them
     up with partial aggregation, so no pixel array is shuffled.
     """
-    limit_arrow_batches(samples.sparkSession)
+    prepare_python_udfs(samples.sparkSession)
     per_sample = samples.select("dataset", "split", "label",
                                 _channel_sums("raster", "channels", "height").alias("s"))
     exploded = per_sample.select(

@@ -63,14 +63,22 @@ TENSOR_BATCH_ROWS = 16
 TENSOR_BATCH_BYTES = 32 * 1024 * 1024
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Cap the session's Arrow batches for wide tensor rows.
-
-    Called by the tensor operators, so a session built elsewhere, with
-    Spark's default of 10,000 rows per batch, does not send hundreds of
-    megabytes per task through one Arrow batch.  Smaller existing limits are
-    kept.  The settings are read when a query runs, so the cap applies to
-    every query started afterwards in the session.
+def prepare_python_udfs(spark: SparkSession) -> None:
+    """Make the session ready for this library's Arrow UDFs.
+
+    Called by every operator that runs Python code inside tasks, before the
+    UDF is first used.  Two things:
+
+    * Arrow batches are capped at ``TENSOR_BATCH_ROWS`` rows and
+      ``TENSOR_BATCH_BYTES`` bytes, so a session built elsewhere, with Spark's
+      default of 10,000 rows per batch, does not send hundreds of megabytes
+      of tensors per task through one batch.  Smaller limits are kept.  The
+      settings are read when a query runs, so they apply to every query
+      started afterwards in the session.
+    * On a local master, the folder holding this package is put on the
+      Python workers' path, so the UDFs import it whatever the JVM's working
+      directory is.  On a cluster the package must be installed on the
+      executors or shipped with ``--py-files``.
     """
     for key, cap in (("spark.sql.execution.arrow.maxRecordsPerBatch", TENSOR_BATCH_ROWS),
                      ("spark.sql.execution.arrow.maxBytesPerBatch", TENSOR_BATCH_BYTES)):
@@ -81,6 +89,13 @@ def limit_arrow_batches(spark: SparkSession) -> None:
             value = 0
         if value <= 0 or value > cap:
             spark.conf.set(key, str(cap))
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        package_parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        current = sc.environment.get("PYTHONPATH", "")
+        parts = [p for p in current.split(os.pathsep) if p]
+        if package_parent not in parts:
+            sc.environment["PYTHONPATH"] = os.pathsep.join([package_parent] + parts)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

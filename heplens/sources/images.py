@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heplens.session import prepare_python_udfs
 from heplens.sources.png import PngError, decode_grey
 from heplens.sources.tables import stage_table, write_table
 
@@ -120,6 +121,7 @@ def decode_files(classified: DataFrame) -> DataFrame:
     The SHA-256 of the original bytes identifies identical files without
     shuffling the bytes themselves.
     """
+    prepare_python_udfs(classified.sparkSession)
     decoded = _decode_batch(F.col("content"), F.col("is_sample"), F.col("channels"), F.col("_side"))
     return (classified
             .withColumn("_d", decoded)
