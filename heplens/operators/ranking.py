@@ -8,9 +8,9 @@ per-bucket totals are prefix-summed (one row per bucket, so at most
 window over ``(group, bucket)``.  Results are exact; only the work split
 depends on the bucket boundaries.
 
-Two ways to make buckets are provided: the sign, exponent and leading
-mantissa bits of a double (for scores of unknown range) and the leading bits
-of a uniform draw (for random orders, where equal-width buckets are already
+Two ways to make buckets are provided: fixed logarithmic slices of a
+double's magnitude (for scores of unknown range) and the leading bits of a
+uniform draw (for random orders, where equal-width buckets are already
 balanced).
 """
 
@@ -21,31 +21,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Mantissa bits per binary octave used by value_buckets: 16 buckets per octave.
-SUB_BITS = 4
-_OCTAVE = 1 << SUB_BITS
-# Offset keeping bucket keys of every finite magnitude positive (exponents reach -1074).
-_OFFSET = 1100 * _OCTAVE
+# Buckets per binary octave used by value_buckets (each about 1.1% wide).
+PER_OCTAVE = 64
+# Offset keeping bucket keys of every finite magnitude positive: log2 of a
+# double lies in [-1075, 1024], so keys lie in (0, 2 * _OFFSET).
+_OFFSET = 1100 * PER_OCTAVE
 
 
 def value_buckets(value: str, name: str = "bucket"):
     """Fixed bucket expression that never decreases as ``value`` grows.
 
-    The bucket of a double is its sign, binary exponent and leading
-    ``SUB_BITS`` mantissa bits, so buckets are narrow relative ranges
-    (1/16 of an octave) wherever the values lie, and need no statistics
-    pass.  A group can occupy at most about 67,000 buckets whatever its
-    size, which bounds the per-bucket table that gets prefix-summed.
-    Zero, the infinities and every finite value map consistently.
+    The bucket of a positive double is ``floor(log2(x) * PER_OCTAVE)``
+    (shifted positive), mirrored for negative values, with zero and the
+    infinities in buckets of their own.  Logarithm, scaling and floor are all
+    non-decreasing, which is the only property the running totals rely on;
+    bucket widths are a fixed share of the magnitude wherever the values lie,
+    so no statistics pass is needed and a group occupies at most about
+    280,000 buckets whatever its size.
     """
     x = F.col(value).cast("double")
-    a = F.abs(x)
-    e0 = F.floor(F.log2(a))
-    # log2 is not exact at powers of two; correct the exponent by one either way.
-    e1 = F.when(a < F.pow(F.lit(2.0), e0), e0 - 1).otherwise(e0)
-    e = F.when(a >= F.pow(F.lit(2.0), e1 + 1), e1 + 1).otherwise(e1)
-    mant = a / F.pow(F.lit(2.0), e)
-    key = e * _OCTAVE + F.least(F.floor((mant - 1.0) * _OCTAVE), F.lit(_OCTAVE - 1)) + _OFFSET
+    key = F.floor(F.log2(F.abs(x)) * PER_OCTAVE) + _OFFSET
     bucket = (F.when(x == 0, F.lit(0))
               .when(x == float("inf"), F.lit(2 * _OFFSET))
               .when(x == float("-inf"), F.lit(-2 * _OFFSET))
