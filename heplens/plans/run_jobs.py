@@ -10,6 +10,76 @@ from heplens.session import work_path
 from heplens.sources import runs as src
 from heplens.sources.tables import read_table, write_table
 
+# DuckDB reference SQL over the raw tables, used by the tests to check the
+# jobs below on small inputs.  NaN is tested through the text form because
+# DuckDB folds isnan() on a Parquet column to false when the file's column
+# statistics hold no NaN, even where the values do.
+
+SUBMISSION_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM job_submissions),
+t AS (SELECT *, string_split_regex(trim(argv), '\\s+') AS tok FROM s)
+SELECT tok[4] AS run_name, CAST(count(*) AS BIGINT) AS n_submissions,
+       CAST(count(*) FILTER (WHERE queue = 'preempt') AS BIGINT) AS n_preempt,
+       min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted,
+       max(wall_hours) AS max_wall_hours
+FROM t WHERE len(tok) >= 4 AND trim(argv) <> ''
+GROUP BY tok[4]
+"""
+
+LATEST_RUN_STATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM run_state),
+r AS (
+  SELECT *, coalesce(current_stage, 1) AS stage,
+         row_number() OVER (PARTITION BY run_name
+                            ORDER BY written_at DESC, coalesce(current_stage, 1) DESC, present_epoch DESC) AS rn,
+         count(*) OVER (PARTITION BY run_name) AS n_saves
+  FROM d)
+SELECT run_name, run_id, stage, present_epoch AS next_epoch, present_lr AS next_lr, present_wd AS weight_decay,
+       total_epochs, is_new, written_at, CAST(n_saves AS BIGINT) AS n_saves
+FROM r WHERE rn = 1
+"""
+
+CLEAN_STEP_LOSSES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM loss_steps),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_name, stage, epoch, split, step
+                               ORDER BY logged_at DESC, CASE WHEN CAST(loss AS VARCHAR) = 'nan' THEN 1 ELSE 0 END,
+                                        loss) AS rn
+  FROM d)
+SELECT run_name, stage, epoch, split, step, loss, logged_at FROM r WHERE rn = 1
+"""
+
+LOG_STEP_LOSSES_SQL = CLEAN_STEP_LOSSES_SQL
+
+STEP_LOSS_SUMMARY_SQL = f"""
+WITH c AS ({CLEAN_STEP_LOSSES_SQL})
+SELECT run_name, stage, epoch, split, CAST(count(*) AS BIGINT) AS n_steps, max(step) AS max_step,
+       max(step) - count(*) AS missing_steps,
+       CAST(count(*) FILTER (WHERE CAST(loss AS VARCHAR) = 'nan') AS BIGINT) AS n_nan,
+       avg(loss) FILTER (WHERE CAST(loss AS VARCHAR) <> 'nan') AS mean_loss,
+       max(logged_at) AS last_logged
+FROM c GROUP BY run_name, stage, epoch, split
+"""
+
+COMMITTED_EPOCHS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM logit_rows),
+p AS (
+  SELECT run_name, stage, epoch, attempt, CAST(count(*) AS BIGINT) AS n_rows,
+         min(scored_at) AS first_scored, max(scored_at) AS last_scored
+  FROM d GROUP BY run_name, stage, epoch, attempt),
+c AS (
+  SELECT p.run_name, p.stage, p.epoch, p.attempt,
+         coalesce(bool_or(coalesce(s.current_stage, 1) > p.stage
+                          OR (coalesce(s.current_stage, 1) = p.stage AND s.present_epoch > p.epoch)), false)
+           AS committed
+  FROM p LEFT JOIN run_state s ON s.run_name = p.run_name
+  GROUP BY p.run_name, p.stage, p.epoch, p.attempt)
+SELECT p.run_name, p.stage, p.epoch, p.attempt, c.committed,
+       p.attempt < max(p.attempt) OVER (PARTITION BY p.run_name, p.stage, p.epoch) AS superseded,
+       p.n_rows, p.first_scored, p.last_scored
+FROM p JOIN c USING (run_name, stage, epoch, attempt)
+"""
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)

@@ -172,3 +172,22 @@ def test_lr_audit(spark):
                                   + [("p", "i", 100, 1e-3, 0.05, 5, 0, None, at(5))], STATE_SCHEMA)
     out = {r["epoch"]: r["matches"] for r in ops.lr_audit(state, plateaus).collect()}
     assert out == {0: True, 1: True, 2: True, 3: True, 4: False}
+
+
+RUN_SQL_CASES = [
+    ("submission_history", ["run_name"]),
+    ("latest_run_state", ["run_name"]),
+    ("log_step_losses", ["run_name", "stage", "epoch", "split", "step"]),
+    ("step_loss_summary", ["run_name", "stage", "epoch", "split"]),
+    ("committed_epochs", ["run_name", "stage", "epoch", "attempt"]),
+]
+
+
+@pytest.mark.parametrize("name,key", RUN_SQL_CASES)
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_run_jobs_match_reference_sql(spark, request, name, key, folder):
+    from heplens.plans import run_jobs
+    from tests.compare import assert_same
+    data = request.getfixturevalue(folder)
+    job = getattr(run_jobs, name + "_job")
+    assert assert_same(job(spark, data), getattr(run_jobs, name.upper() + "_SQL"), data, key) > 0
