@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from heplens.operators import metrics
 from heplens.sources.runs import run_stage
+from heplens.sources.tables import stage_table
 
 EPOCH_KEY = ["run_name", "stage", "epoch"]
 
@@ -43,8 +44,14 @@ def committed_epochs(logit_rows: DataFrame, run_state: DataFrame) -> DataFrame:
 
 
 def epoch_report(logit_rows: DataFrame, run_state: DataFrame) -> DataFrame:
-    """Train and validation loss and AUC per run, stage and epoch, with commit status."""
-    scored = metrics.scored_rows(logit_rows)
+    """Train and validation loss and AUC per run, stage and epoch, with commit status.
+
+    AUC and loss both read the scored rows, so the deduplicated rows are
+    stored once (only the columns the two metrics need) instead of
+    deduplicating the raw rows once per metric.
+    """
+    scored = stage_table(metrics.scored_rows(logit_rows).select(*metrics.GROUP, "batch_id", "label", "logit"),
+                         "scored")
     per_split = metrics.roc_auc(scored).join(metrics.mean_loss(scored).drop("n"), metrics.GROUP, "full")
 
     def pick(split: str, col: str):
