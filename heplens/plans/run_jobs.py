@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heplens.operators import batching, metrics
+from heplens.plans.metrics_jobs import BCE_LOSS_PER_ROW_SQL, MEAN_LOSS_SQL, ROC_AUC_SQL
 from heplens.operators import runs as ops
 from heplens.session import work_path
 from heplens.sources import runs as src
@@ -61,6 +62,49 @@ SELECT run_name, stage, epoch, split, CAST(count(*) AS BIGINT) AS n_steps, max(s
 FROM c GROUP BY run_name, stage, epoch, split
 """
 
+# Passes committed by some saved state: (stage, next epoch) of the state beyond the pass.
+_COMMITTED_PASS_SQL = """
+SELECT DISTINCT p.run_name, p.stage, p.epoch
+FROM (SELECT DISTINCT run_name, stage, epoch FROM logit_rows) p
+JOIN run_state s ON s.run_name = p.run_name
+WHERE coalesce(s.current_stage, 1) > p.stage
+   OR (coalesce(s.current_stage, 1) = p.stage AND s.present_epoch > p.epoch)
+"""
+
+HARDEST_SAMPLES_SQL = f"""
+WITH per_row AS ({BCE_LOSS_PER_ROW_SQL}),
+t AS (SELECT * FROM per_row WHERE split = 'Test'),
+c AS ({_COMMITTED_PASS_SQL}),
+target AS (
+  SELECT run_name, max_by(stage, stage * 1000000 + epoch) AS stage, max_by(epoch, stage * 1000000 + epoch) AS epoch
+  FROM (SELECT DISTINCT t.run_name, t.stage, t.epoch FROM t JOIN c USING (run_name, stage, epoch))
+  GROUP BY run_name),
+r AS (
+  SELECT t.*, row_number() OVER (PARTITION BY t.run_name ORDER BY t.loss DESC, t.sample_id) AS rn
+  FROM t JOIN target USING (run_name, stage, epoch))
+SELECT run_name, stage, epoch, CAST(rn AS INTEGER) AS rank, sample_id, label, logit, loss
+FROM r WHERE rn <= 10
+"""
+
+EPOCH_REPORT_SQL = f"""
+WITH a AS ({ROC_AUC_SQL}),
+l AS ({MEAN_LOSS_SQL}),
+m AS (SELECT * FROM a FULL JOIN l USING (run_name, stage, epoch, split)),
+e AS (SELECT DISTINCT run_name, stage, epoch FROM logit_rows),
+c AS ({_COMMITTED_PASS_SQL})
+SELECT e.run_name, e.stage, e.epoch,
+       max(CASE WHEN m.split = 'Train' THEN m.loss END) AS train_loss,
+       max(CASE WHEN m.split = 'Train' THEN m.auc END) AS train_auc,
+       max(CASE WHEN m.split = 'Test' THEN m.loss END) AS val_loss,
+       max(CASE WHEN m.split = 'Test' THEN m.auc END) AS val_auc,
+       CAST(coalesce(max(CASE WHEN m.split = 'Train' THEN m.n END), 0) AS BIGINT) AS n_train,
+       CAST(coalesce(max(CASE WHEN m.split = 'Test' THEN m.n END), 0) AS BIGINT) AS n_val,
+       bool_or(c.run_name IS NOT NULL) AS committed
+FROM e LEFT JOIN m USING (run_name, stage, epoch)
+LEFT JOIN c USING (run_name, stage, epoch)
+GROUP BY e.run_name, e.stage, e.epoch
+"""
+
 COMMITTED_EPOCHS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM logit_rows),
 p AS (

@@ -180,6 +180,8 @@ RUN_SQL_CASES = [
     ("log_step_losses", ["run_name", "stage", "epoch", "split", "step"]),
     ("step_loss_summary", ["run_name", "stage", "epoch", "split"]),
     ("committed_epochs", ["run_name", "stage", "epoch", "attempt"]),
+    ("hardest_samples", ["run_name", "rank"]),
+    ("epoch_report", ["run_name", "stage", "epoch"]),
 ]
 
 
