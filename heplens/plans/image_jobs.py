@@ -17,6 +17,25 @@ from heplens.session import work_path
 from heplens.sources import images as ingest
 from heplens.sources.tables import read_table, write_table
 
+# DuckDB reference SQL for the archive inventory, used by the tests: the path
+# rules of ingestion over the default dataset root, without decoding.
+DATASET_MANIFEST_SQL = """
+WITH f AS (SELECT DISTINCT ON (path) * FROM image_blobs),
+p AS (
+  SELECT *, regexp_extract(path, '^file:/scratch/datasets/([^/]+)/(.*)$', 2, 's') AS rest,
+         regexp_extract(path, '^file:/scratch/datasets/([^/]+)/(.*)$', 1, 's') AS dataset
+  FROM f),
+q AS (SELECT *, CASE WHEN dataset <> '' THEN string_split(rest, '/') END AS parts FROM p)
+SELECT archive, CAST(count(*) AS BIGINT) AS n_files, CAST(sum(n_bytes) AS BIGINT) AS n_bytes,
+       CAST(sum(CASE WHEN lower(string_split(path, '/')[-1]) LIKE '%.png' THEN 1 ELSE 0 END) AS BIGINT) AS n_png,
+       CAST(sum(CASE WHEN len(parts) = 3 AND parts[1] IN ('Train', 'Test')
+                          AND parts[2] <> '' AND NOT starts_with(parts[2], '.')
+                          AND NOT starts_with(parts[3], '.') AND lower(parts[3]) LIKE '%.png'
+                     THEN 1 ELSE 0 END) AS BIGINT) AS n_samples,
+       min(modified) AS first_modified, max(modified) AS last_modified
+FROM q GROUP BY archive
+"""
+
 TENSOR_COLUMNS = ["dataset", "split", "sample_id", "label", "c", "h", "w", "pixels"]
 
 

@@ -177,3 +177,12 @@ def test_channel_plane(dec):
     for p in plane:
         assert p["value"] == pytest.approx(r[p["y"], p["x"] * 3 + 2] / 255)
     assert images.channel_plane(t, 3).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_dataset_manifest_matches_reference_sql(spark, request, folder):
+    from heplens.plans import image_jobs
+    from tests.compare import assert_same
+    data = request.getfixturevalue(folder)
+    assert assert_same(image_jobs.dataset_manifest_job(spark, data), image_jobs.DATASET_MANIFEST_SQL, data,
+                       ["archive"]) > 0
