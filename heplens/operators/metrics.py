@@ -101,33 +101,74 @@ def roc_curve(scored: DataFrame, keys: Sequence[str] = GROUP, score: str = "logi
     a middle point is dropped when its step from the previous point equals
     the step to the next one.  A point with threshold +infinity and zero
     rates is prepended as point 0.
+
+    The distinct scores are cut into ordered value buckets.  One window per
+    ``(group, bucket)`` gives each score the counts below it in its bucket,
+    whether its step equals that of the next lower score, and a running
+    count of such dropped points; that table is stored once.  A small
+    per-bucket table then carries counts and drops across bucket boundaries
+    (including the comparison of a bucket's lowest score with the previous
+    bucket's highest), and one join brings them back to the rows.
     """
     keys = list(keys)
-    # The counts and the flagged points are each read several times below
-    # (totals, per-bucket offsets, rows), so both are stored once.
-    counts = stage_table(with_value_buckets(score_counts(scored, keys, score, label), score), "roc-counts")
-    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                       F.max(score).alias("_top"))
-    totals = totals.filter((F.col("P") > 0) & (F.col("N") > 0))
-    below = running_totals(counts.join(totals, keys), keys, [score], ["pos", "neg"],
-                           neighbours=["pos", "neg"])
-    same_step = (F.col("prev_pos") == F.col("pos")) & (F.col("prev_neg") == F.col("neg"))
-    flagged = below.withColumn(
-        "keep", (F.col(score) == F.col("_top")) | F.col("prev_pos").isNull() | ~same_step)
-    flagged = stage_table(flagged.withColumn("kept", F.col("keep").cast("long"))
-                          .select(*keys, "bucket", score, "keep", "kept", "P", "N", "pos_below", "neg_below"),
-                          "roc-flagged")
-    ranked = running_totals(flagged, keys, [score], ["kept"])
-    kept_total = flagged.groupBy(*keys).agg(F.sum("kept").alias("_kept_total"))
-    points = (ranked.filter("keep").join(kept_total, keys)
-              .select(*keys,
-                      (F.col("_kept_total") - F.col("kept_below")).cast("int").alias("point"),
-                      F.col(score).cast("double").alias("threshold"),
-                      ((F.col("N") - F.col("neg_below")) / F.col("N")).alias("fpr"),
-                      ((F.col("P") - F.col("pos_below")) / F.col("P")).alias("tpr")))
-    origin = totals.select(*keys, F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
-                           F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return points.unionByName(origin)
+    part = keys + ["bucket"]
+    counts = with_value_buckets(score_counts(scored, keys, score, label), score)
+    w = Window.partitionBy(*part).orderBy(score)
+    below = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same = (F.lag("pos").over(w) == F.col("pos")) & (F.lag("neg").over(w) == F.col("neg"))
+    rows = stage_table(
+        counts.select(*part, score, "pos", "neg",
+                      F.row_number().over(w).alias("_i"),
+                      F.coalesce(F.sum("pos").over(below), F.lit(0)).alias("_pos_in"),
+                      F.coalesce(F.sum("neg").over(below), F.lit(0)).alias("_neg_in"),
+                      F.coalesce(same, F.lit(False)).cast("long").alias("_same"))
+        .withColumn("_drops_in", F.sum("_same").over(upto)),
+        "roc-rows")
+
+    per_bucket = rows.groupBy(*part).agg(
+        F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"), F.count("*").alias("_rows"),
+        F.sum("_same").alias("_bsame"), F.max(score).alias("_bmax"),
+        F.min_by(F.struct("pos", "neg"), score).alias("_first"),
+        F.max_by(F.struct("pos", "neg", "_same", "_i"), score).alias("_last"))
+    wk = Window.partitionBy(*keys).orderBy("bucket")
+    whole = Window.partitionBy(*keys)
+    prev_last = F.lag("_last").over(wk)
+    first_same = F.coalesce((prev_last["pos"] == F.col("_first.pos")) & (prev_last["neg"] == F.col("_first.neg")),
+                            F.lit(False))
+    flagged = (per_bucket
+               .withColumn("_first_drop", first_same)
+               .withColumn("_is_top", F.col("bucket") == F.max("bucket").over(whole)))
+    # The group's highest score is always kept, even when its step matches.
+    top_dropped = F.when(F.col("_last._i") == 1, F.col("_first_drop")).otherwise(F.col("_last._same") == 1)
+    drops = (F.col("_bsame") + F.col("_first_drop").cast("long")
+             - (F.col("_is_top") & top_dropped).cast("long"))
+    before = wk.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (flagged.withColumn("_drops", drops)
+               .select(*part, "_bmax", "_first_drop", "_is_top",
+                       F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_pos_before"),
+                       F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_neg_before"),
+                       F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+                       F.coalesce(F.sum("_drops").over(before), F.lit(0)).alias("_drops_before"),
+                       F.sum("_bp").over(whole).alias("P"), F.sum("_bn").over(whole).alias("N"),
+                       (F.sum("_rows").over(whole) - F.sum("_drops").over(whole)).alias("_kept_total"))
+               .filter((F.col("P") > 0) & (F.col("N") > 0)))
+
+    is_top = F.col("_is_top") & (F.col(score) == F.col("_bmax"))
+    dropped = ~is_top & F.when(F.col("_i") == 1, F.col("_first_drop")).otherwise(F.col("_same") == 1)
+    drops_upto = F.col("_drops_before") + F.col("_first_drop").cast("long") + F.col("_drops_in")
+    kept_upto = F.col("_rows_before") + F.col("_i") - drops_upto
+    point = F.when(is_top, F.lit(1)).otherwise(F.col("_kept_total") - kept_upto + 1)
+    here = F.struct(point.cast("int").alias("point"), F.col(score).cast("double").alias("threshold"),
+                    ((F.col("N") - F.col("_neg_before") - F.col("_neg_in")) / F.col("N")).alias("fpr"),
+                    ((F.col("P") - F.col("_pos_before") - F.col("_pos_in")) / F.col("P")).alias("tpr"))
+    # The group's highest score also emits the origin point 0.
+    origin = F.struct(F.lit(0).alias("point"), F.lit(float("inf")).alias("threshold"),
+                      F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    emitted = F.when(is_top, F.array(origin, here)).otherwise(F.array(here))
+    return (rows.join(offsets, part).filter(~dropped)
+            .select(*keys, F.explode(emitted).alias("_p"))
+            .select(*keys, "_p.point", "_p.threshold", "_p.fpr", "_p.tpr"))
 
 
 def bce_loss_per_row(scored: DataFrame) -> DataFrame:

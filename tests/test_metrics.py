@@ -176,3 +176,44 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     for r in metrics.approx_distinct_samples(rows).collect():
         d, n = exact[r["run_name"]]
         assert abs(r["approx_samples"] - d) <= 0.05 * d and r["exact_rows"] == n
+
+
+def brute_roc(labels, scores):
+    """ROC points by the thinning rule, straight from the definition."""
+    P = sum(1 for y in labels if y == 1)
+    N = len(labels) - P
+    vals = sorted(set(scores), reverse=True)
+    cnt = {v: [0, 0] for v in vals}
+    for y, z in zip(labels, scores):
+        cnt[z][0 if y == 1 else 1] += 1
+    pts, tp, fp = [], 0, 0
+    for i, v in enumerate(vals):
+        tp += cnt[v][0]
+        fp += cnt[v][1]
+        if i == 0 or i == len(vals) - 1 or cnt[v] != cnt[vals[i + 1]]:
+            pts.append((v, fp / N, tp / P))
+    return [(0, math.inf, 0.0, 0.0)] + [(k + 1, v, f, t) for k, (v, f, t) in enumerate(pts)]
+
+
+@pytest.mark.parametrize("case", ["one_score_per_bucket", "top_equals_neighbour", "random_ties"])
+def test_roc_curve_across_bucket_boundaries(spark, case):
+    rng = np.random.default_rng(11)
+    if case == "one_score_per_bucket":
+        # Powers of two put every score in a bucket of its own, so most drops straddle buckets.
+        labels = [1 if i % 2 == 0 else 0 for i in range(60)] + [0] * 60
+        scores = [2.0 ** (i - 30) for i in range(60)] + [-(2.0 ** (i - 30)) for i in range(60)]
+    elif case == "top_equals_neighbour":
+        labels = [1] * 200 + [0] * 50
+        scores = [1.0 + i * 0.001 for i in range(200)] + [-1.0 - i * 0.5 for i in range(50)]
+    else:
+        choices = [0.0, 1.0, -1.0]
+        scores = [float(choices[i % 3]) if i % 4 == 0 else float(rng.normal(0, 5)) if i % 4 == 1
+                  else float(rng.uniform(-1e-3, 1e-3)) if i % 4 == 2 else float(1e6 * rng.random())
+                  for i in range(2000)]
+        labels = [int(v) for v in rng.integers(0, 2, 2000)]
+    got = sorted((r["point"], r["threshold"], r["fpr"], r["tpr"])
+                 for r in metrics.roc_curve(scored_frame(spark, labels, scores)).collect())
+    want = brute_roc(labels, scores)
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert a[0] == b[0] and a[1] == b[1] and a[2] == pytest.approx(b[2]) and a[3] == pytest.approx(b[3])
