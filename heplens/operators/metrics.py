@@ -215,22 +215,28 @@ def predict_class(per_row: DataFrame) -> DataFrame:
 
 
 def duplicate_prediction_audit(logit_rows: DataFrame) -> DataFrame:
-    """Replayed and conflicting prediction rows per pass, split and attempt."""
+    """Replayed and conflicting prediction rows per pass, split and attempt.
+
+    One chain of narrowing aggregations, so the raw rows are grouped once:
+    copies of each exact row, then rows and distinct rows per sample and
+    logit value, then distinct logit values per sample (null and NaN are
+    values too; grouping keeps both), then totals per pass.
+    """
     cols = logit_rows.columns
     copies = logit_rows.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    counts = copies.groupBy(*PASS_ATTEMPT).agg(
-        F.sum("_copies").alias("n_rows"),
-        F.count("*").alias("n_distinct"),
-        F.sum(F.when(F.col("logit").isNull(), F.col("_copies")).otherwise(0)).alias("n_null"),
-        F.sum(F.when(F.isnan("logit"), F.col("_copies")).otherwise(0)).alias("n_nan"))
-    # Distinct logit values per sample (null and NaN are values too; grouping keeps both).
-    per_value = copies.groupBy(*PASS_ATTEMPT, "sample_id", "logit").agg(F.lit(1).alias("_one"))
-    conflicts = (per_value.groupBy(*PASS_ATTEMPT, "sample_id").agg(F.count("*").alias("_values"))
-                 .groupBy(*PASS_ATTEMPT).agg(F.sum((F.col("_values") >= 2).cast("long")).alias("n_conflicts")))
-    return (counts.join(conflicts, PASS_ATTEMPT, "left")
-            .select(*PASS_ATTEMPT, "n_rows", "n_distinct",
-                    (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
-                    F.coalesce("n_conflicts", F.lit(0)).alias("n_conflicts"), "n_null", "n_nan"))
+    per_value = copies.groupBy(*PASS_ATTEMPT, "sample_id", "logit").agg(
+        F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct"))
+    per_sample = per_value.groupBy(*PASS_ATTEMPT, "sample_id").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"),
+        F.count("*").alias("_values"),
+        F.sum(F.when(F.col("logit").isNull(), F.col("_rows")).otherwise(0)).alias("_null"),
+        F.sum(F.when(F.isnan("logit"), F.col("_rows")).otherwise(0)).alias("_nan"))
+    return (per_sample.groupBy(*PASS_ATTEMPT).agg(
+        F.sum("_rows").alias("n_rows"), F.sum("_distinct").alias("n_distinct"),
+        F.sum((F.col("_values") >= 2).cast("long")).alias("n_conflicts"),
+        F.sum("_null").alias("n_null"), F.sum("_nan").alias("n_nan"))
+        .select(*PASS_ATTEMPT, "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
+                "n_conflicts", "n_null", "n_nan"))
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

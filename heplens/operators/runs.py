@@ -37,8 +37,9 @@ def committed_epochs(logit_rows: DataFrame, run_state: DataFrame) -> DataFrame:
     passes = (logit_rows.distinct().groupBy(*keys).agg(
         F.count("*").alias("n_rows"), F.min("scored_at").alias("first_scored"),
         F.max("scored_at").alias("last_scored")))
-    top = passes.groupBy(*EPOCH_KEY).agg(F.max("attempt").alias("_top"))
-    return (passes.join(top, EPOCH_KEY).join(state_frontier(run_state), "run_name", "left")
+    # One row per attempt, so this window holds a pass's few attempts.
+    top = passes.withColumn("_top", F.max("attempt").over(Window.partitionBy(*EPOCH_KEY)))
+    return (top.join(state_frontier(run_state), "run_name", "left")
             .select(*keys, is_committed().alias("committed"), (F.col("attempt") < F.col("_top")).alias("superseded"),
                     "n_rows", "first_scored", "last_scored"))
 
@@ -86,13 +87,20 @@ def top_k_per_group(df: DataFrame, keys, order, k: int, salts: int = 64, rank_na
 
 
 def hardest_samples(logit_rows: DataFrame, run_state: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest-loss validation samples of each run's latest committed epoch with Test rows."""
-    per_row = metrics.bce_loss_per_row(metrics.scored_rows(logit_rows)).filter(F.col("split") == "Test")
-    candidates = (per_row.select(*EPOCH_KEY).distinct().join(state_frontier(run_state), "run_name")
+    """The ``k`` highest-loss validation samples of each run's latest committed epoch with Test rows.
+
+    Which passes have scored Test rows does not depend on deduplication, so
+    the target pass of each run is found from the run, stage and epoch
+    columns alone; only that pass's Test rows are then deduplicated and
+    scored.
+    """
+    test_rows = logit_rows.filter(F.col("split") == "Test")
+    valid = metrics.latest_attempt_rows(test_rows).filter(F.col("logit").isNotNull() & ~F.isnan("logit"))
+    candidates = (valid.select(*EPOCH_KEY).distinct().join(state_frontier(run_state), "run_name")
                   .filter(is_committed()))
     target = candidates.groupBy("run_name").agg(F.max(F.struct("stage", "epoch")).alias("t")).select(
         "run_name", F.col("t.stage").alias("stage"), F.col("t.epoch").alias("epoch"))
-    rows = per_row.join(target, EPOCH_KEY)
+    rows = metrics.bce_loss_per_row(metrics.scored_rows(test_rows.join(target, EPOCH_KEY, "left_semi")))
     top = top_k_per_group(rows, ["run_name"], [F.desc("loss"), F.asc("sample_id")], k)
     return top.select("run_name", "stage", "epoch", "rank", "sample_id", "label", "logit", "loss")
 
