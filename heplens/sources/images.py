@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from heplens.session import prepare_python_udfs
 from heplens.sources.png import PngError, decode_grey
-from heplens.sources.tables import stage_table, write_table
+from heplens.sources.tables import WIDE_ARRAY_OPTIONS, stage_table, write_table
 
 DEFAULT_ROOT = "file:/scratch/datasets/"
 # Channel count of each dataset's images: Tau has 13 planes, Top 8, and
@@ -152,7 +152,7 @@ def accepted_samples(decoded: DataFrame, keep_digest: bool = False, stage: bool
     ok = (decoded.filter(F.col("status") == "ok")
           .withColumn("sample_id", F.col("rest")))
     if stage:
-        ok = stage_table(ok.select(*[c for c in cols if c != "label"]), "accepted")
+        ok = stage_table(ok.select(*[c for c in cols if c != "label"]), "accepted", options=WIDE_ARRAY_OPTIONS)
     return with_labels(ok).select(*cols)
 
 
@@ -176,7 +176,8 @@ def ingest_image_archives(blobs: DataFrame, samples_path: str, quarantine_path:
     decoded = decode_files(classify_files(blobs, root, channels, side)).persist()
     try:
         write_table(rejected_files(decoded), quarantine_path, ["dataset"])
-        stored = write_table(accepted_samples(decoded, stage=False), samples_path, ["dataset", "split"])
+        stored = write_table(accepted_samples(decoded, stage=False), samples_path, ["dataset", "split"],
+                             WIDE_ARRAY_OPTIONS)
     finally:
         decoded.unpersist()
     return stored.select(*ACCEPTED_COLUMNS)

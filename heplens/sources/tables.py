@@ -38,7 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+# Writer options for tables of image rasters or tensors: dictionary pages
+# rarely pay off for unique pixel data and make every later read decode
+# them, while zstd keeps the mostly empty detector images as small as the
+# dictionary would.
+WIDE_ARRAY_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing only the partitions it holds, and read it back.
 
     With dynamic partition overwrite, writing the same rows again leaves the
@@ -47,13 +55,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     spark = df.sparkSession
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
 
 
-def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
     """Write an intermediate result once below the checkpoint directory and read it back.
 
     Used where a plan would otherwise consume an expensive input several
@@ -63,4 +74,4 @@ def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     consumer.  The stored copy lives on the shared checkpoint storage, so it
     also survives the loss of the executors that wrote it.
     """
-    return write_table(df, work_path(df.sparkSession, name), partition_by)
+    return write_table(df, work_path(df.sparkSession, name), partition_by, options)
