@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heplens.functions.columns import argmax_first, bce_with_logits, micros
-from heplens.operators.ranking import running_totals, with_value_buckets
+from heplens.operators.ranking import running_totals, value_buckets, with_value_buckets
 from heplens.sources.tables import stage_table
 
 GROUP = ["run_name", "stage", "epoch", "split"]
@@ -240,14 +240,19 @@ def duplicate_prediction_audit(logit_rows: DataFrame) -> DataFrame:
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Exact lower median of a numeric column per group (the ``ceil(n/2)``-th smallest value)."""
+    """Exact lower median of a numeric column per group (the ``ceil(n/2)``-th smallest value).
+
+    Values are bucketed by their distance from the group's minimum, so
+    values that are large but close together (timestamps of one pass) still
+    spread over many buckets instead of sharing one.
+    """
     keys = list(keys)
     counts = df.groupBy(*keys, value).agg(F.count("*").alias("cnt"))
-    sizes = counts.groupBy(*keys).agg(F.sum("cnt").alias("_n"))
-    ranked = running_totals(with_value_buckets(counts, value), keys, [value], ["cnt"])
+    base = counts.groupBy(*keys).agg(F.min(value).alias("_base"), F.sum("cnt").alias("_n"))
+    shifted = counts.join(base, keys).withColumn("_offset", F.col(value) - F.col("_base"))
+    ranked = running_totals(shifted.withColumn("bucket", value_buckets("_offset")), keys, [value], ["cnt"])
     k = F.floor((F.col("_n") + 1) / 2)
-    return (ranked.join(sizes, keys)
-            .filter((F.col("cnt_below") < k) & (k <= F.col("cnt_below") + F.col("cnt")))
+    return (ranked.filter((F.col("cnt_below") < k) & (k <= F.col("cnt_below") + F.col("cnt")))
             .select(*keys, F.col(value).alias("median")))
 
 

@@ -217,3 +217,20 @@ def test_roc_curve_across_bucket_boundaries(spark, case):
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a[0] == b[0] and a[1] == b[1] and a[2] == pytest.approx(b[2]) and a[3] == pytest.approx(b[3])
+
+
+def test_lower_median_brute_force(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for g, n in [("a", 1), ("b", 2), ("c", 7), ("d", 400)]:
+        # Timestamp-sized values that differ by little, with repeats.
+        vals = [int(1_700_000_000_000_000 + v) for v in rng.integers(0, 50_000, n)]
+        vals += vals[: n // 3]
+        rows += [(g, v) for v in vals]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: r["median"] for r in metrics.lower_median(df, ["g"], "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g)
+        want[g] = vals[(len(vals) + 1) // 2 - 1]
+    assert got == want
