@@ -76,6 +76,14 @@ SELECT run_name, stage, epoch, split, sample_id, label, logit,
 FROM r WHERE rn = 1
 """
 
+PREDICT_CLASS_SQL = f"""
+WITH p AS ({BCE_LOSS_PER_ROW_SQL})
+SELECT run_name, stage, epoch, split, sample_id, [0.0, logit] AS scores,
+       CAST(CASE WHEN logit > 0 THEN 1 ELSE 0 END AS INTEGER) AS predicted,
+       CASE WHEN logit > 0 THEN 1 ELSE 0 END = label AS correct
+FROM p
+"""
+
 MEAN_LOSS_SQL = f"""
 WITH scored AS ({SCORED_ROWS_SQL}),
 b AS (

@@ -40,6 +40,45 @@ SELECT run_name, run_id, stage, present_epoch AS next_epoch, present_lr AS next_
 FROM r WHERE rn = 1
 """
 
+LOG_EPOCH_METRICS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM epoch_log),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_name, stage, epoch
+                               ORDER BY logged_at DESC NULLS LAST, run_id DESC NULLS LAST,
+                                        train_auc DESC NULLS LAST, val_auc DESC NULLS LAST,
+                                        train_loss DESC NULLS LAST, val_loss DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY run_name, stage, epoch) AS n_records
+  FROM d)
+SELECT run_name, run_id, stage, epoch, train_auc, val_auc, train_loss, val_loss, logged_at,
+       CAST(n_records AS BIGINT) AS n_records
+FROM r WHERE rn = 1
+"""
+
+CHECKPOINT_INTEGRITY_SQL = """
+WITH pp AS (
+  SELECT run_name, stage, epoch, param, count(*) AS n_rows,
+         sum(CASE WHEN len(weights) <> n OR len(moment1) <> n OR len(moment2) <> n THEN 1 ELSE 0 END) AS se,
+         sum(len(list_filter(weights, lambda x: CAST(x AS VARCHAR) = 'nan'))) AS nn,
+         max(steps) AS steps, max(saved_at) AS saved_at
+  FROM (SELECT *, CASE WHEN len(shape) = 0 THEN 1 ELSE list_reduce(shape, lambda a, b: a * b) END AS n
+        FROM param_snapshots)
+  GROUP BY run_name, stage, epoch, param),
+rp AS (SELECT run_name, list(DISTINCT param) AS all_params FROM param_snapshots GROUP BY run_name),
+ck AS (
+  SELECT run_name, stage, epoch, CAST(sum(n_rows) AS BIGINT) AS n_params, list(param) AS have,
+         coalesce(list(param) FILTER (WHERE n_rows > 1), []) AS rep,
+         CAST(sum(se) AS BIGINT) AS shape_errors, CAST(sum(nn) AS BIGINT) AS nan_values,
+         max(steps) AS steps, max(saved_at) AS saved_at
+  FROM pp GROUP BY run_name, stage, epoch)
+SELECT ck.run_name, ck.stage, ck.epoch, ck.n_params,
+       list_sort(list_filter(rp.all_params, lambda x: NOT list_contains(ck.have, x))) AS missing,
+       list_sort(ck.rep) AS repeated, ck.shape_errors, ck.nan_values,
+       len(list_filter(rp.all_params, lambda x: NOT list_contains(ck.have, x))) = 0 AND len(ck.rep) = 0
+         AND ck.shape_errors = 0 AND ck.nan_values = 0 AS ok,
+       ck.steps, ck.saved_at
+FROM ck JOIN rp USING (run_name)
+"""
+
 CLEAN_STEP_LOSSES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM loss_steps),
 r AS (

@@ -122,7 +122,7 @@ def test_auc_independent_of_partitioning(spark, sf0001):
 @pytest.mark.parametrize("name,key", [
     ("ROC_AUC", G), ("ROC_CURVE", G + ["point"]), ("BCE_LOSS_PER_ROW", G + ["sample_id"]), ("MEAN_LOSS", G),
     ("CONFUSION_AT_ZERO", G), ("DUPLICATE_PREDICTION_AUDIT", G + ["attempt"]),
-    ("EPOCH_DURATIONS", G + ["attempt"]),
+    ("EPOCH_DURATIONS", G + ["attempt"]), ("PREDICT_CLASS", G + ["sample_id"]),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_jobs_match_reference_sql(spark, name, key, folder, sf001):

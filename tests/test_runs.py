@@ -182,6 +182,8 @@ RUN_SQL_CASES = [
     ("committed_epochs", ["run_name", "stage", "epoch", "attempt"]),
     ("hardest_samples", ["run_name", "rank"]),
     ("epoch_report", ["run_name", "stage", "epoch"]),
+    ("log_epoch_metrics", ["run_name", "stage", "epoch"]),
+    ("checkpoint_integrity", ["run_name", "stage", "epoch"]),
 ]
 
 
