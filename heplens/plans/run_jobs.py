@@ -79,6 +79,17 @@ SELECT ck.run_name, ck.stage, ck.epoch, ck.n_params,
 FROM ck JOIN rp USING (run_name)
 """
 
+BEST_CHECKPOINT_SQL = f"""
+WITH e AS ({LOG_EPOCH_METRICS_SQL}),
+i AS ({CHECKPOINT_INTEGRITY_SQL}),
+c AS (
+  SELECT e.run_name, e.stage, e.epoch, e.val_auc, i.steps, i.saved_at,
+         row_number() OVER (PARTITION BY e.run_name ORDER BY e.val_auc DESC, e.stage, e.epoch) AS rn
+  FROM e JOIN i USING (run_name, stage, epoch)
+  WHERE e.val_auc IS NOT NULL AND i.ok)
+SELECT run_name, stage, epoch, val_auc, steps, saved_at FROM c WHERE rn = 1
+"""
+
 CLEAN_STEP_LOSSES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM loss_steps),
 r AS (

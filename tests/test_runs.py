@@ -184,6 +184,7 @@ RUN_SQL_CASES = [
     ("epoch_report", ["run_name", "stage", "epoch"]),
     ("log_epoch_metrics", ["run_name", "stage", "epoch"]),
     ("checkpoint_integrity", ["run_name", "stage", "epoch"]),
+    ("best_checkpoint", ["run_name"]),
 ]
 
 
