@@ -16,6 +16,40 @@ from heplens.sources.tables import read_table, write_table
 # DuckDB folds isnan() on a Parquet column to false when the file's column
 # statistics hold no NaN, even where the values do.
 
+PARSE_RUN_CONFIGS_SQL = """
+WITH s AS (SELECT DISTINCT ON (submit_id) * FROM job_submissions),
+t AS (
+  SELECT *, CASE WHEN trim(argv, E' \\t\\n\\r\\f\\v') = '' THEN []
+                 ELSE string_split_regex(trim(argv, E' \\t\\n\\r\\f\\v'), '\\s+') END AS tok,
+         CASE WHEN regexp_matches(trainer, '(^|/)coat_perl/trainer\\.py$') THEN 5
+              WHEN regexp_matches(trainer, '(^|/)effswin/trainer(128)?\\.py$') THEN 8 END AS n_args,
+         CASE WHEN regexp_matches(trainer, '(^|/)coat_perl/trainer\\.py$') THEN 'pad128_rot60'
+              WHEN regexp_matches(trainer, '(^|/)effswin/trainer\\.py$') THEN 'resize224_rot20'
+              WHEN regexp_matches(trainer, '(^|/)effswin/trainer128\\.py$') THEN 'pad128_rot20' END AS preset,
+         CASE WHEN starts_with(trainer, 'ML_Tau/') THEN 'tau' WHEN starts_with(trainer, 'ML_Top/') THEN 'top' END
+           AS dataset
+  FROM s),
+v AS (
+  SELECT *, tok[4] AS run_name FROM t
+  WHERE n_args IS NOT NULL AND dataset IS NOT NULL AND len(tok) = n_args
+    AND list_bool_and([regexp_full_match(x, '[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL
+                       FOR x IN list_select(tok, CASE WHEN n_args = 8 THEN [1, 5, 6] ELSE [1, 5] END)])
+    AND list_bool_and([regexp_full_match(x, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                       FOR x IN list_select(tok, CASE WHEN n_args = 8 THEN [2, 3, 7, 8] ELSE [2, 3] END)])),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY run_name ORDER BY submitted_at, submit_id) AS rn,
+         count(*) OVER (PARTITION BY run_name) AS n_submissions
+  FROM v)
+SELECT run_name, 1 AS stage, dataset, preset, CAST(tok[1] AS INTEGER) AS epochs, CAST(tok[2] AS DOUBLE) AS lr,
+       CAST(tok[3] AS DOUBLE) AS weight_decay, CAST(tok[5] AS INTEGER) AS batch_size, submit_id,
+       CAST(n_submissions AS BIGINT) AS n_submissions
+FROM f WHERE rn = 1
+UNION ALL
+SELECT run_name, 2, dataset, preset, CAST(tok[6] AS INTEGER), CAST(tok[7] AS DOUBLE), CAST(tok[8] AS DOUBLE),
+       CAST(tok[5] AS INTEGER), submit_id, CAST(n_submissions AS BIGINT)
+FROM f WHERE rn = 1 AND n_args = 8
+"""
+
 SUBMISSION_HISTORY_SQL = """
 WITH s AS (SELECT DISTINCT * FROM job_submissions),
 t AS (SELECT *, string_split_regex(trim(argv), '\\s+') AS tok FROM s)
@@ -90,6 +124,47 @@ c AS (
 SELECT run_name, stage, epoch, val_auc, steps, saved_at FROM c WHERE rn = 1
 """
 
+# The plateau rule as a recursive fold over each run stage's epochs.  Per step,
+# from the rate in force L, the best so far B and the bad count K.
+_PLATEAU_STEP_SQL = """
+  x.val_auc IS NOT NULL AND x.val_auc > x.B * (1 + x.thr) AS better,
+  CASE WHEN better THEN x.val_auc ELSE x.B END AS best,
+  CASE WHEN better THEN 0 ELSE x.K + 1 END AS bad0,
+  bad0 > 3 AS reduced,
+  CASE WHEN bad0 > 3 AND x.L - x.L * 0.5 > 1e-8 THEN x.L * 0.5 ELSE x.L END AS next_lr,
+  CASE WHEN bad0 > 3 THEN 0 ELSE bad0 END AS bad
+"""
+
+DETECT_PLATEAUS_SQL = f"""
+WITH RECURSIVE e AS ({LOG_EPOCH_METRICS_SQL}),
+c AS ({PARSE_RUN_CONFIGS_SQL}),
+h AS (
+  SELECT e.run_name, e.stage, e.epoch, e.val_auc, c.lr AS lr0,
+         CASE WHEN c.preset = 'pad128_rot60' THEN 1e-4 ELSE 1e-3 END AS thr,
+         row_number() OVER (PARTITION BY e.run_name, e.stage ORDER BY e.epoch) AS i
+  FROM e JOIN c USING (run_name, stage)),
+f AS (
+  SELECT x.run_name, x.stage, x.i, x.epoch, x.val_auc, x.thr, x.L AS lr, {_PLATEAU_STEP_SQL}
+  FROM (SELECT *, lr0 AS L, CAST('-Infinity' AS DOUBLE) AS B, 0 AS K FROM h WHERE i = 1) x
+  UNION ALL
+  SELECT x.run_name, x.stage, x.i, x.epoch, x.val_auc, x.thr, x.L AS lr, {_PLATEAU_STEP_SQL}
+  FROM (SELECT h.*, f.next_lr AS L, f.best AS B, f.bad AS K
+        FROM f JOIN h ON h.run_name = f.run_name AND h.stage = f.stage AND h.i = f.i + 1) x)
+SELECT run_name, stage, epoch, val_auc, lr, best, CAST(bad AS INTEGER) AS bad_epochs, reduced, next_lr FROM f
+"""
+
+LR_AUDIT_SQL = f"""
+WITH p AS ({DETECT_PLATEAUS_SQL}),
+s AS (
+  SELECT run_name, coalesce(current_stage, 1) AS stage, present_epoch - 1 AS epoch,
+         arg_max(present_lr, (written_at, present_lr)) AS saved_lr
+  FROM (SELECT DISTINCT * FROM run_state) WHERE present_epoch > 0
+  GROUP BY run_name, coalesce(current_stage, 1), present_epoch - 1)
+SELECT s.run_name, s.stage, s.epoch, s.saved_lr, p.next_lr AS rule_lr,
+       abs(s.saved_lr - p.next_lr) <= 1e-12 AS matches
+FROM s JOIN p USING (run_name, stage, epoch)
+"""
+
 CLEAN_STEP_LOSSES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM loss_steps),
 r AS (
