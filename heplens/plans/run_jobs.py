@@ -165,6 +165,40 @@ SELECT s.run_name, s.stage, s.epoch, s.saved_lr, p.next_lr AS rule_lr,
 FROM s JOIN p USING (run_name, stage, epoch)
 """
 
+RESUME_PLAN_SQL = f"""
+WITH c AS ({PARSE_RUN_CONFIGS_SQL}),
+l AS ({LATEST_RUN_STATE_SQL}),
+i AS ({CHECKPOINT_INTEGRITY_SQL}),
+cfg AS (
+  SELECT run_name, max(stage) AS last_stage, arg_max(epochs, stage) AS last_epochs,
+         max(lr) FILTER (WHERE stage = 1) AS lr1, max(weight_decay) FILTER (WHERE stage = 1) AS wd1
+  FROM c GROUP BY run_name),
+plan AS (
+  SELECT cfg.run_name,
+         CASE WHEN l.run_name IS NULL THEN 'new'
+              WHEN l.stage = cfg.last_stage AND l.next_epoch >= cfg.last_epochs THEN 'finished'
+              ELSE 'resume' END AS status,
+         CAST(coalesce(l.stage, 1) AS INTEGER) AS stage, CAST(coalesce(l.next_epoch, 0) AS INTEGER) AS next_epoch,
+         coalesce(l.next_lr, cfg.lr1) AS lr, coalesce(l.weight_decay, cfg.wd1) AS weight_decay
+  FROM cfg LEFT JOIN l USING (run_name)),
+k AS (
+  SELECT p.run_name, i.stage AS ckpt_stage, i.epoch AS ckpt_epoch,
+         row_number() OVER (PARTITION BY p.run_name ORDER BY i.stage DESC, i.epoch DESC) AS rn
+  FROM plan p JOIN i ON i.run_name = p.run_name
+  WHERE p.status <> 'new' AND len(i.missing) = 0 AND len(i.repeated) = 0 AND i.nan_values = 0
+    AND (i.stage < p.stage OR (i.stage = p.stage AND i.epoch < p.next_epoch)))
+SELECT plan.*, k.ckpt_stage, k.ckpt_epoch
+FROM plan LEFT JOIN (SELECT * FROM k WHERE rn = 1) k USING (run_name)
+"""
+
+RESTORE_CHECKPOINT_SQL = f"""
+WITH p AS ({RESUME_PLAN_SQL})
+SELECT s.run_name, s.stage, s.epoch, s.param, s.shape, s.weights, s.moment1, s.moment2, s.steps
+FROM p JOIN param_snapshots s
+  ON s.run_name = p.run_name AND s.stage = p.ckpt_stage AND s.epoch = p.ckpt_epoch
+WHERE p.status = 'resume'
+"""
+
 CLEAN_STEP_LOSSES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM loss_steps),
 r AS (
