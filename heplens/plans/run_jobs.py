@@ -264,6 +264,32 @@ LEFT JOIN c USING (run_name, stage, epoch)
 GROUP BY e.run_name, e.stage, e.epoch
 """
 
+RUN_LEADERBOARD_SQL = f"""
+WITH r AS ({EPOCH_REPORT_SQL}),
+c AS ({PARSE_RUN_CONFIGS_SQL}),
+g AS (
+  SELECT run_name, stage, epoch, val_auc,
+         row_number() OVER (PARTITION BY run_name ORDER BY val_auc DESC, stage, epoch) AS rn,
+         count(*) OVER (PARTITION BY run_name) AS epochs
+  FROM r WHERE committed AND val_auc IS NOT NULL),
+b AS (
+  SELECT g.run_name, c.dataset, g.val_auc AS best_val_auc, g.stage AS best_stage, g.epoch AS best_epoch,
+         CAST(g.epochs AS BIGINT) AS epochs
+  FROM g JOIN c ON c.run_name = g.run_name AND c.stage = 1
+  WHERE g.rn = 1)
+SELECT *, CAST(rank() OVER (PARTITION BY dataset ORDER BY best_val_auc DESC) AS INTEGER) AS rank FROM b
+"""
+
+SWEEP_COMPARISON_SQL = f"""
+WITH l AS ({RUN_LEADERBOARD_SQL}),
+c AS ({PARSE_RUN_CONFIGS_SQL})
+SELECT c.dataset, c.preset, c.lr, c.weight_decay, c.batch_size, CAST(count(*) AS BIGINT) AS n_runs,
+       avg(l.best_val_auc) AS mean_best_auc, max(l.best_val_auc) AS max_best_auc,
+       arg_min(l.run_name, (-l.best_val_auc, l.run_name)) AS best_run
+FROM l JOIN c ON c.run_name = l.run_name AND c.stage = 1
+GROUP BY c.dataset, c.preset, c.lr, c.weight_decay, c.batch_size
+"""
+
 COMMITTED_EPOCHS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM logit_rows),
 p AS (
