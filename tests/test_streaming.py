@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from heplens.operators import metrics
 from heplens.plans.stream_jobs import open_stream
@@ -73,3 +74,15 @@ def test_run_progress_monitor_equals_batch(spark, sf0001, scratch):
         assert out[run]["n_rows"] == len(mine) and out[run]["last_scored"] == last
         assert (out[run]["last_stage"], out[run]["last_epoch"]) == max((r["stage"], r["epoch"]) for r in mine)
         assert out[run]["stalled"] == ((horizon - last).total_seconds() > 6 * 3600)
+
+
+@pytest.mark.parametrize("name,key", [
+    ("stream_step_losses", ["run_name", "stage", "epoch", "split", "step"]),
+    ("live_epoch_metrics", ["run_name", "stage", "epoch", "split"]),
+    ("run_progress_monitor", ["run_name"]),
+])
+def test_stream_jobs_end_equal_to_reference_sql(spark, sf001, name, key):
+    from heplens.plans import stream_jobs
+    from tests.compare import assert_same
+    job = getattr(stream_jobs, name + "_job")
+    assert assert_same(job(spark, sf001), getattr(stream_jobs, name.upper() + "_SQL"), sf001, key) > 0
