@@ -211,6 +211,11 @@ SELECT run_name, stage, epoch, split, step, loss, logged_at FROM r WHERE rn = 1
 
 LOG_STEP_LOSSES_SQL = CLEAN_STEP_LOSSES_SQL
 
+SAMPLE_STEPS_SQL = f"""
+WITH c AS ({CLEAN_STEP_LOSSES_SQL})
+SELECT run_name, stage, epoch, split, step, loss FROM c WHERE step > 0 AND step % 50 = 0
+"""
+
 STEP_LOSS_SUMMARY_SQL = f"""
 WITH c AS ({CLEAN_STEP_LOSSES_SQL})
 SELECT run_name, stage, epoch, split, CAST(count(*) AS BIGINT) AS n_steps, max(step) AS max_step,

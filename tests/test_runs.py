@@ -203,3 +203,12 @@ def test_run_jobs_match_reference_sql(spark, request, name, key, folder):
     data = request.getfixturevalue(folder)
     job = getattr(run_jobs, name + "_job")
     assert assert_same(job(spark, data), getattr(run_jobs, name.upper() + "_SQL"), data, key) > 0
+
+
+def test_sample_steps_keep_every_fiftieth_step(spark):
+    from heplens.operators import batching
+    rows = [("r", 1, 0, "Train", s, float(s), None) for s in range(0, 161)]
+    steps = spark.createDataFrame(rows, "run_name string, stage int, epoch int, split string, step long, "
+                                        "loss double, logged_at timestamp")
+    got = sorted((r["step"], r["loss"]) for r in batching.sample_steps(steps, 50).collect())
+    assert got == [(50, 50.0), (100, 100.0), (150, 150.0)]
