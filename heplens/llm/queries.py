@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heplens.llm import decontamination, language, packing, quality, sharding
+from heplens.llm import decontamination, language, packing, passages, quality, sharding, suffixes
 from heplens.sources.tables import read_table
 
 SHARDS = 16
@@ -56,3 +56,15 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without strings of 50 bytes that an earlier document has."""
+    cleaned = suffixes.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages of 35 words that stand anywhere else too."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
