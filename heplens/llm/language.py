@@ -16,6 +16,7 @@ from heplens.llm.text import TextChunk, id_and_text, text_chunks
 # many of them are its landmarks.
 TRAINING_ROWS = 500
 LANDMARKS = 32
+SHARES = 20
 
 GRAM_LENGTHS = (1, 2, 3, 4)
 GRAM_BITS = 13
@@ -98,8 +99,10 @@ def fit_language(docs: DataFrame, max_rows: int = TRAINING_ROWS, id_col: str = "
     rows = id_and_text(docs, id_col, text_col).columns
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias(rows[0]), F.col(lang_col).cast("string").alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= max_rows).select("id", "lang")
+    # Each language's share is drawn from SHARES hash buckets, so no task ranks a whole language.
+    order = Window.partitionBy("lang", F.pmod(F.xxhash64("id"), F.lit(SHARES))).orderBy(F.xxhash64("id", F.lit(1)), "id")
+    chosen = known.withColumn("_n", F.row_number().over(order)).where(
+        F.col("_n") <= max(1, max_rows // SHARES)).select("id", "lang")
     texts = id_and_text(docs, id_col, text_col).where("text is not null").join(F.broadcast(chosen), "id")
     found = texts.select("lang", "id", "text").mapInArrow(_presence_task, "lang string, id bigint, grams binary")
     found = found.toPandas().sort_values(["lang", "id"], ignore_index=True)
