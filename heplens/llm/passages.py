@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from heplens.llm.automaton import SuffixAutomaton
-from heplens.llm.repeats import Entries, Search, anchor_runs, remove_repeats
+from heplens.llm.repeats import Entries, Search, anchor_runs, remove_repeats, repeats_anchor
 from heplens.llm.text import BYTE_VALUES, NOT_SPACE, TextChunk, span_hashes, window_hashes, word_bounds
 
 GRAM = 5
@@ -22,7 +22,8 @@ def passage_search(length: int) -> Search:
         windows = np.stack([bounds[:-1], np.maximum(bounds[1:] - length + 1, bounds[:-1])], 1)
         grams = window_hashes(span_hashes(chunk.buf, starts, ends, BYTE_VALUES), GRAM)
         keys, first, last = anchor_runs(grams, length - GRAM + 1, windows)
-        return keys, starts[first], ends[last + length - 1]
+        periodic = repeats_anchor(grams, length - GRAM + 1, first, last)
+        return keys, starts[first], ends[last + length - 1], periodic
 
     def compare(entries: Entries):
         """Build the automaton of the bucket's runs and stream them through it."""

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heplens.llm import decontamination, language, packing, passages, quality, sharding, suffixes
+from heplens.llm import (decontamination, language, near_copies, near_vectors, packing, passages, quality,
+                         sharding, suffixes)
 from heplens.sources.tables import read_table
 
 SHARDS = 16
@@ -68,3 +69,13 @@ def remove_repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFra
     """Documents without passages of 35 words that stand anywhere else too."""
     cleaned = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in groups of near copies, similarity 0.85 or more."""
+    return near_copies.find_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label in groups of cosine 0.93 or more."""
+    return near_vectors.find_near_vectors(read_table(spark, data_dir, "embeddings"))

@@ -9,8 +9,8 @@ with the repeated spans.  All messages between parts and buckets are
 compressed arrays, and a part sends each anchor and each distinct run once, so
 a passage in a third of all documents makes no bucket large.
 
-Parts and buckets are four times ``spark.sql.shuffle.partitions``; set that so
-that a partition holds some tens of megabytes of text.
+Parts and buckets are twice ``spark.sql.shuffle.partitions``; set that so that a
+partition holds some tens of megabytes of text.
 """
 
 from __future__ import annotations
@@ -48,14 +48,16 @@ class Entries:
 class Search:
     """What a repeated passage is.
 
-    ``runs`` cuts a chunk into (anchor, start, end) arrays.  ``compare`` takes
+    ``runs`` cuts a chunk into (anchor, start, end, periodic) arrays; a
+    periodic run holds its anchor more than once, so windows in it may repeat
+    each other, which matters with ``anywhere``.  ``compare`` takes
     ``Entries`` and returns repeated spans as (entry, start, end) arrays, with
     positions in the entry.  With ``anywhere``, repeats within a document
     count and all occurrences are spans; else only occurrences that have one
     in a document with a smaller id.
     """
 
-    runs: Callable[[TextChunk], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    runs: Callable[[TextChunk], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     compare: Callable[[Entries], tuple[np.ndarray, np.ndarray, np.ndarray]]
     anywhere: bool
 
@@ -72,9 +74,9 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def anchor_runs(hashes: np.ndarray, width: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: (anchor, first window, last window).
 
-    A window is ``width`` consecutive ``hashes``; ``bounds`` are the documents'
-    limits in hashes' positions, and a window that crosses one is left out by
-    the caller marking it in ``hashes``' windows through these bounds.
+    Window ``i`` covers ``hashes[i:i + width]``.  ``bounds`` has for each
+    document its first window and one past its last; all others, which cross
+    documents, belong to no run.
     """
     if len(hashes) < width:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -92,6 +94,15 @@ def anchor_runs(hashes: np.ndarray, width: int, bounds: np.ndarray) -> tuple[np.
     return mix(lowest[first]), first, last
 
 
+def repeats_anchor(hashes: np.ndarray, width: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the smallest hash of each run stands more than once in it."""
+    if not len(first):
+        return np.zeros(0, bool)
+    values, bounds = _gather(hashes, first, last + width)
+    lowest = np.minimum.reduceat(values, bounds[:-1])
+    return np.add.reduceat(values == np.repeat(lowest, np.diff(bounds)), bounds[:-1], dtype=np.int64) > 1
+
+
 def _pack(data) -> bytes:
     return zstandard.ZstdCompressor(level=3).compress(pickle.dumps(data, protocol=5))
 
@@ -107,7 +118,7 @@ def _messages(rows: list[tuple[int, int, bytes]]) -> pa.Table:
 
 
 def _gather(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans' bytes one after another, and their bounds there."""
+    """The spans' values one after another, and their bounds there."""
     bounds = np.concatenate([[0], np.cumsum(ends - starts)])
     return buf[np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])], bounds
 
@@ -119,7 +130,7 @@ def _bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 class _Part:
-    """A part's documents in a fixed order (by id), with their runs."""
+    """A part's documents in a fixed order (by id), with their runs and the runs' hashes."""
 
     def __init__(self, table: pa.Table, search: Search):
         self.part = table["part"][0].as_py()
@@ -127,12 +138,14 @@ class _Part:
         self.chunk = next(text_chunks(table.to_batches(), max_bytes=1 << 62))
         known = self.chunk.table["id"].is_valid().to_numpy()
         self.ids = self.chunk.table["id"].fill_null(0).to_numpy()
-        found = []
+        found, offset = [], 0
         for piece in text_chunks(table.slice(0, int(known.sum())).to_batches(), max_bytes=PIECE_BYTES):
-            keys, starts, ends = search.runs(piece)
-            offset = sum(len(f[3]) for f in found)
-            found.append((keys, starts + offset, ends + offset, piece.buf))
-        self.keys, self.starts, self.ends = (np.concatenate([f[i] for f in found] or [np.zeros(0, int)]) for i in range(3))
+            keys, starts, ends, periodic = search.runs(piece)
+            found.append((keys, starts + offset, ends + offset, span_hashes(piece.buf, starts, ends, BYTE_VALUES),
+                          periodic))
+            offset += len(piece.buf)
+        self.keys, self.starts, self.ends, self.contents, self.periodic = (
+            np.concatenate([f[i] for f in found] or [np.zeros(0, int)]) for i in range(5))
 
 
 def _ask(table: pa.Table, search: Search, buckets: int) -> pa.Table:
@@ -167,6 +180,7 @@ def _send(table: pa.Table, answers: pa.Table, search: Search, buckets: int) -> p
     keys, place, count = np.unique(part.keys, return_inverse=True, return_counts=True)
     edges = _bucket_edges(keys, buckets)
     shared = count > 1
+    shared[place[part.periodic.astype(bool)]] = True
     for bucket, data in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist()):
         size = edges[bucket + 1] - edges[bucket]
         shared[edges[bucket]:edges[bucket + 1]] |= np.unpackbits(_unpack(data), count=size).astype(bool)
@@ -176,7 +190,7 @@ def _send(table: pa.Table, answers: pa.Table, search: Search, buckets: int) -> p
         return _messages([])
     doc = part.chunk.doc_of(starts)
     ids = part.ids[doc]
-    content = span_hashes(part.chunk.buf, starts, ends, BYTE_VALUES)
+    content = part.contents[chosen]
     order = np.lexsort((starts, content))
     first = np.concatenate([[True], content[order][1:] != content[order][:-1]])
     group = np.cumsum(first) - 1
@@ -243,7 +257,7 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable, schema: st
     Rows with a null id take no part in the search and stay whole.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = (id_and_text(docs, id_col, text_col).withColumn("mark", F.xxhash64("id", "text"))
              .withColumn("part", F.pmod("mark", F.lit(buckets)).cast("int")))
     names = [part.split()[0] for part in schema.split(", ")]

@@ -113,7 +113,7 @@ def byte_search(length: int) -> Search:
             grams = grams[:-step] * np.uint64(pow(FACTOR, step, 1 << 64)) + grams[step:]
         windows = np.stack([chunk.bounds[:-1], np.maximum(chunk.bounds[1:] - length + 1, chunk.bounds[:-1])], 1)
         keys, first, last = anchor_runs(grams, width, windows)
-        return keys, first, last + length
+        return keys, first, last + length, np.zeros(len(first), bool)
 
     def compare(entries: Entries):
         bounds, ids = entries.bounds, entries.ids
@@ -160,14 +160,21 @@ def cut_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, i
     return len(text), len(text) - len(kept), len(starts), kept
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
+def cut_characters(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[int, int, int, bytes]:
+    """Like ``cut_spans``, also dropping characters that a span cuts through."""
+    edges = [0, *np.stack([starts, ends], 1).ravel().tolist(), len(text)]
+    kept = "".join([text[a:b].decode("utf-8", "ignore") for a, b in zip(edges[::2], edges[1::2])]).encode()
+    return len(text), len(text) - len(kept), len(starts), kept
+
+
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, whole_characters: bool = False, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Remove every byte of a ``length``-byte string that also starts in a document with a smaller id.
 
     The first document with a passage keeps it; strings are judged on the
     input.  Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs)
-    and ``kept``, the remaining bytes.  A cut can fall inside a character;
-    decode ``kept`` with that in mind.
+    and ``kept``, the remaining bytes.  A cut can fall inside a character; with
+    ``whole_characters`` such characters go too, so that ``kept`` is UTF-8.
 
     Null texts are empty.  Rows that share an id never remove each other's
     text.  Rows with a null id are neither searched nor cut.  An empty table
@@ -175,4 +182,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
-    return remove_repeats(docs, byte_search(length), cut_spans, CLEANED, id_col, text_col)
+    finish = cut_characters if whole_characters else cut_spans
+    return remove_repeats(docs, byte_search(length), finish, CLEANED, id_col, text_col)
