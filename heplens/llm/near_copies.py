@@ -149,7 +149,8 @@ def find_near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     members = candidates.join(classes.select(F.col("class").alias("node"), "n"), "node")
     groups = members.groupBy("component").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
     chosen = candidates.select(F.col("node").alias("id"), "component")
-    sets = texts.join(chosen, "id").select("id", "component", "text").mapInArrow(
+    # The texts are dealt by id at every size; only candidates' texts go on to Python.
+    sets = texts.join(chosen.hint("merge"), "id").select("id", "component", "text").mapInArrow(
         _set_task, "id bigint, component bigint, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
