@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 from heplens.llm.text import BYTE_VALUES, TextChunk, id_and_text, merge_spans, mix, span_hashes, text_chunks
 
 MESSAGES = "bucket int, part int, data binary"
+# A bucket's runs are compared shelf by shelf: anchors' ranges within the
+# bucket, as many together as hold about SHELF_BYTES.
+SHELVES = 64
+SHELF_BYTES = 2 << 20
 PIECE_BYTES = 1 << 19
 
 
@@ -213,7 +217,8 @@ def _send(table: pa.Table, answers: pa.Table, search: Search, buckets: int) -> p
         own = by_key[edges[bucket]:edges[bucket + 1]]
         text, bounds = _gather(part.chunk.buf, starts[own], ends[own])
         rows.append((bucket, part.part, _pack(
-            {"ids": ids[own], "doc": doc[own].astype(np.int32), "begin": begin[own].astype(np.int32),
+            {"shelf": ((keys[own] >> np.uint64(32)) * np.uint64(buckets) % np.uint64(1 << 32)
+                       * np.uint64(SHELVES) >> np.uint64(32)).astype(np.uint8), "ids": ids[own], "doc": doc[own].astype(np.int32), "begin": begin[own].astype(np.int32),
              "copies": several[own], "size": np.diff(bounds).astype(np.int32), "text": text})))
     return _messages(rows)
 
@@ -225,9 +230,18 @@ def _compare(table: pa.Table, search: Search) -> pa.Table:
     rows = [(0, part, _pack(m["spans"])) for part, m in zip(parts, messages) if "spans" in m]
     runs = [(part, m) for part, m in zip(parts, messages) if "text" in m]
     if runs:
-        ids, copies, doc, begin, size, text = (np.concatenate([m[name] for _, m in runs])
-                                               for name in ("ids", "copies", "doc", "begin", "size", "text"))
-        entry, start, end = search.compare(Entries(ids, copies, text, np.concatenate([[0], np.cumsum(size, dtype=np.int64)])))
+        shelf, ids, copies, doc, begin, size, text = (
+            np.concatenate([m[name] for _, m in runs])
+            for name in ("shelf", "ids", "copies", "doc", "begin", "size", "text"))
+        ends = np.cumsum(size, dtype=np.int64)
+        filled = np.cumsum(np.bincount(shelf, size, SHELVES)) // SHELF_BYTES
+        found = []
+        for level in np.unique(filled[shelf]):
+            own = np.flatnonzero(filled[shelf] == level)
+            entry, start, end = search.compare(
+                Entries(ids[own], copies[own], *_gather(text, (ends - size)[own], ends[own])))
+            found.append((own[entry], start, end))
+        entry, start, end = (np.concatenate([f[i] for f in found]) for i in range(3))
         order = np.argsort(entry, kind="stable")
         entry, start, end = entry[order], start[order] + begin[entry[order]], end[order] + begin[entry[order]]
         edges = np.searchsorted(entry, np.cumsum([0, *(len(m["ids"]) for _, m in runs)]))
