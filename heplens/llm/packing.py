@@ -21,7 +21,7 @@ from heplens.llm.text import id_and_text
 
 TIERS = (256, 512, 1024, 2048, 4096)
 BUFFER_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, tier int, step_group bigint")
 PIECES_WITH_IDS = PIECES + ", ids array<int>"
