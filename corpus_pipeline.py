@@ -39,9 +39,7 @@ def with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and texts without a letter."""
     docs = tracked(docs)
-    found = language.identify_language(docs, language.fit_language(docs))
-    unknown = found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    return docs.where(language.language_of(F.col("text"), language.fit_language(docs)) != language.UNKNOWN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

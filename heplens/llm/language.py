@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heplens.llm.text import TextChunk, id_and_text, text_chunks
+from heplens.llm.text import TextChunk, id_and_text, ship_package, text_chunks
 
 # At most so many documents of each language train the classifier, and so
 # many of them are its landmarks.
@@ -121,6 +121,33 @@ def _has_letter(chunk: TextChunk) -> np.ndarray:
     return found
 
 
+def _predict(classifier: KernelClassifier, chunk: TextChunk) -> tuple[pa.Array, pa.Array]:
+    """Language and score of each document."""
+    names = np.array([*classifier.languages, UNKNOWN])
+    best = np.full(len(chunk.bounds) - 1, len(names) - 1)
+    score = np.zeros(len(best))
+    if len(names) > 1:
+        values = classifier.scores(gram_presence(chunk.buf, chunk.bounds))
+        letters = _has_letter(chunk)
+        best = np.where(letters, values.argmax(1), best)
+        score = np.where(letters, np.clip((values.max(1) + 1) / 2, 0, 1), 0.0)
+    return pa.array(names[best].tolist(), pa.string()), pa.array(score.astype(float))
+
+
+def language_of(text: Column, model: KernelClassifier) -> Column:
+    """The language of a text column as an expression, for filters that need no join; see ``identify_language``."""
+    ship_package(SparkSession.active())
+    sent = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def predict(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = [_predict(sent.value, chunk)[0] for chunk in text_chunks([batch], max_bytes=1 << 19)]
+        return pa.concat_arrays([*found, pa.array([], pa.string())])
+
+    return predict(text.cast("binary"))
+
+
 def identify_language(docs: DataFrame, model: KernelClassifier, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Predict the language of every whole text: (doc_id, lang_pred, score).
@@ -133,17 +160,8 @@ def identify_language(docs: DataFrame, model: KernelClassifier, id_col: str = "d
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def task(batches):
-        classifier = sent.value
-        names = np.array([*classifier.languages, UNKNOWN])
         for chunk in text_chunks(batches, max_bytes=1 << 19):
-            best = np.full(len(chunk.bounds) - 1, len(names) - 1)
-            score = np.zeros(len(best))
-            if len(names) > 1:
-                values = classifier.scores(gram_presence(chunk.buf, chunk.bounds))
-                letters = _has_letter(chunk)
-                best = np.where(letters, values.argmax(1), best)
-                score = np.where(letters, np.clip((values.max(1) + 1) / 2, 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([chunk.table["id"].combine_chunks(), pa.array(names[best].tolist()),
-                                              pa.array(score.astype(float))], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([chunk.table["id"].combine_chunks(), *_predict(sent.value, chunk)],
+                                             ["doc_id", "lang_pred", "score"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(task, "doc_id bigint, lang_pred string, score double")
