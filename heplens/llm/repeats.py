@@ -149,7 +149,8 @@ class _Part:
                           periodic))
             offset += len(piece.buf)
         self.keys, self.starts, self.ends, self.contents, self.periodic = (
-            np.concatenate([f[i] for f in found] or [np.zeros(0, int)]) for i in range(5))
+            np.concatenate([*(f[i] for f in found), np.zeros(0, kind)])
+            for i, kind in enumerate((np.uint64, np.int64, np.int64, np.uint64, bool)))
 
 
 def _ask(table: pa.Table, search: Search, buckets: int) -> pa.Table:
