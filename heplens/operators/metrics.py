@@ -23,9 +23,9 @@ PASS_ATTEMPT = GROUP + ["attempt"]
 
 
 def latest_attempt_rows(logit_rows: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
-    """Rows of the highest attempt of each group (a small per-group table, semi-joined)."""
+    """Rows of the highest attempt of each group (a small stored table, so its size is known to the join)."""
     keys = list(keys)
-    top = logit_rows.groupBy(*keys).agg(F.max("attempt").alias("attempt"))
+    top = stage_table(logit_rows.groupBy(*keys).agg(F.max("attempt").alias("attempt")), "attempts")
     return logit_rows.join(top, keys + ["attempt"], "left_semi")
 
 
@@ -285,23 +285,29 @@ def epoch_durations(logit_rows: DataFrame, late_minutes: int = 30) -> DataFrame:
                     F.coalesce("n_late_batches", F.lit(0)).alias("n_late_batches")))
 
 
-def approx_auc_binned(scored: DataFrame, keys: Sequence[str] = GROUP, bins: int = 4096) -> DataFrame:
-    """Approximate AUC from fixed-width score bins between each group's 0.1% and 99.9% quantiles.
+def approx_auc_binned(scored: DataFrame, keys: Sequence[str] = GROUP, side: int = 32) -> DataFrame:
+    """Approximate AUC from bins of equal row count, ``side`` squared for each group.
 
-    Pairs within one bin count half, so the error is at most the share of
-    positive-negative pairs that share a bin.  The per-group bin table is
-    bounded by ``bins + 2`` rows, so its running sum is a cheap window.
+    Bins lie between quantiles, and a score equal to a quantile has a bin of
+    its own.  Pairs within one bin count half, so the error is at most half the
+    larger class's share in a bin, about one thousandth, whatever the scores'
+    scale.  Each score is looked up among every ``side``-th quantile first and
+    then among the ``side`` before it.
     """
-    keys = list(keys)
-    ranges = scored.groupBy(*keys).agg(
-        F.percentile_approx("logit", [0.001, 0.999], 10000).alias("_r"))
-    lo, hi = F.col("_r")[0], F.col("_r")[1]
-    width = F.when(hi > lo, hi - lo)
-    b = F.when(width.isNull(), F.lit(0)).otherwise(
-        F.least(F.greatest(F.floor((F.col("logit") - lo) / width * bins) + 1, F.lit(0)), F.lit(bins + 1)))
+    keys, bins = list(keys), side * side
+    cuts = stage_table(scored.groupBy(*keys).agg(
+        F.percentile_approx("logit", [i / bins for i in range(1, bins + 1)], 10 * bins).alias("_cuts")), "auc-bins")
+    cuts = cuts.withColumn("_every", F.transform(F.sequence(F.lit(1), F.lit(side)), lambda i: F.col("_cuts")[i * side - 1]))
+
+    def rank(before) -> F.Column:
+        coarse = F.size(F.filter("_every", before))
+        return coarse * side + F.size(F.filter(F.slice("_cuts", coarse * side + 1, F.lit(side)), before))
+
+    place = rank(lambda cut: cut < F.col("logit")) + rank(lambda cut: cut <= F.col("logit"))
     pos = (F.col("label") == 1).cast("long")
-    binned = (scored.join(ranges, keys).withColumn("_bin", b.cast("int"))
-              .groupBy(*keys, "_bin").agg(F.sum(pos).alias("pos"), F.sum(1 - pos).alias("neg")))
+    binned = (scored.groupBy(*keys, "logit").agg(F.sum(pos).alias("pos"), F.sum(1 - pos).alias("neg"))
+              .join(cuts, keys).withColumn("_bin", place)
+              .groupBy(*keys, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
     w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     below = binned.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     out = _auc_from_below(below, keys)

@@ -44,6 +44,17 @@ def _channel_expr(channels: dict[str, int]):
     return expr
 
 
+def distinct_files(blobs: DataFrame) -> DataFrame:
+    """One row per path, moving only the content of repeated ones.
+
+    The repeated paths are found without reading content and stored, so the
+    planner knows their size and sends them to the scan where they are few.
+    """
+    repeated = stage_table(blobs.groupBy("path").count().where("count > 1").select("path"), "repeated-paths")
+    return blobs.join(repeated, "path", "left_anti").unionByName(
+        blobs.join(repeated, "path", "left_semi").dropDuplicates(["path"]))
+
+
 def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
                    channels: dict[str, int] | None = None, side: int = IMAGE_SIDE) -> DataFrame:
     """One row per distinct path with its dataset, split, class and sample flag.
@@ -56,7 +67,7 @@ def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
     """
     channels = channels or DEFAULT_CHANNELS
     pattern = "(?s)^" + re.escape(root) + "([^/]+)/(.*)$"
-    files = blobs.dropDuplicates(["path"])
+    files = distinct_files(blobs)
     dataset = F.regexp_extract("path", pattern, 1)
     rest = F.regexp_extract("path", pattern, 2)
     parts = F.split(F.col("rest"), "/", -1)
@@ -134,7 +145,8 @@ def with_labels(accepted: DataFrame) -> DataFrame:
     classes = accepted.select("dataset", "class_name").distinct()
     ranked = classes.withColumn(
         "label", (F.row_number().over(Window.partitionBy("dataset").orderBy("class_name")) - 1).cast("int"))
-    return accepted.join(ranked, ["dataset", "class_name"])
+    # Stored first: the planner sees how small the dictionary is and leaves the pixels where they are.
+    return accepted.join(stage_table(ranked, "labels"), ["dataset", "class_name"])
 
 
 def accepted_samples(decoded: DataFrame, keep_digest: bool = False, stage: bool = True,

@@ -35,38 +35,44 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
         return data
     if (filters > 4).any():
         raise PngError("unknown scanline filter")
+    if (filters > 2).any():
+        return _unfilter_diagonals(data, filters, bpp)
     prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        f = filters[y]
         line = data[y]
-        if f == 1:  # Sub: add the byte one pixel to the left, cumulatively.
+        if filters[y] == 1:  # Sub: add the byte one pixel to the left, cumulatively.
             lanes = line.reshape(width, bpp).astype(np.int64)
             line[:] = (np.cumsum(lanes, axis=0) % 256).astype(np.uint8).reshape(-1)
-        elif f == 2:  # Up
+        elif filters[y] == 2:  # Up
             line += prev
-        elif f == 3:  # Average of left and up
-            out = line.astype(np.int64)
-            up = prev.astype(np.int64)
-            for i in range(stride):
-                left = out[i - bpp] if i >= bpp else 0
-                out[i] = (out[i] + ((left + up[i]) >> 1)) & 0xFF
-            line[:] = out.astype(np.uint8)
-        elif f == 4:  # Paeth predictor
-            out = line.astype(np.int64)
-            up = prev.astype(np.int64)
-            for i in range(stride):
-                a = out[i - bpp] if i >= bpp else 0
-                b = up[i]
-                c = up[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                out[i] = (out[i] + pred) & 0xFF
-            line[:] = out.astype(np.uint8)
         prev = line
     return data
 
 
+def _unfilter_diagonals(data: np.ndarray, filters: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo any mix of scanline filters, one diagonal of pixels at a time.
+
+    A pixel needs its left, upper and upper left neighbours.  All pixels whose
+    row and column numbers have one sum lie on a diagonal and need only the two
+    diagonals before it, so they are computed together.
+    """
+    height, width = len(data), data.shape[1] // bpp
+    pixels = data.reshape(height, width, bpp)
+    slant = np.zeros((width + height + 1, height + 1, bpp), np.int16)  # [row + column + 2, row + 1]
+    for y in range(height):
+        slant[y + 2:y + 2 + width, y + 1] = pixels[y]
+    sub, up, average, paeth = (np.repeat((filters == f)[:, None], bpp, 1) for f in (1, 2, 3, 4))
+    for d in range(2, len(slant)):
+        a, b, c = slant[d - 1, 1:], slant[d - 1, :-1], slant[d - 2, :-1]
+        pa, pb, pc = np.abs(b - c), np.abs(a - c), np.abs(a + b - 2 * c)
+        nearest = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
+        slant[d, 1:] += a * sub + b * up + ((a + b) >> 1) * average + nearest * paeth
+        slant[d, 1:] &= 0xFF
+    for y in range(height):
+        pixels[y] = slant[y + 2:y + 2 + width, y + 1]
+    return data
+
+
 def decode_grey(content: bytes) -> np.ndarray:
     """Decode PNG bytes to a ``height x width`` uint8 grey array.
 

@@ -51,16 +51,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
     With dynamic partition overwrite, writing the same rows again leaves the
     table unchanged and a retried task cannot add duplicates.  The returned
-    DataFrame reads the written files, which also cuts the lineage.
+    DataFrame reads the written files, which also cuts the lineage, with the
+    schema they were written with: guessed types would turn run ``001`` into 1.
     """
     spark = df.sparkSession
+    if partition_by:  # a few files per partition; adaptive execution splits large ones over tasks
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def stage_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
