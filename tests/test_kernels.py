@@ -150,3 +150,10 @@ def test_png_rejects_other_formats():
         + png._chunk(b"IEND", b"")
     with pytest.raises(png.PngError):
         png.decode_grey(sixteen)
+
+
+def test_png_diagonals_match_the_pixels_of_a_full_image():
+    rng = np.random.default_rng(4)
+    grey = rng.integers(0, 256, (125, 1625)).astype(np.uint8)
+    assert np.array_equal(png.decode_grey(_filtered_png(grey, 0, [4])), grey)
+    assert np.array_equal(png.decode_grey(_filtered_png(grey, 0, [3, 1, 0, 4, 2])), grey)

@@ -234,3 +234,18 @@ def test_lower_median_brute_force(spark):
         vals = sorted(v for k, v in rows if k == g)
         want[g] = vals[(len(vals) + 1) // 2 - 1]
     assert got == want
+
+
+def test_binned_auc_holds_with_extreme_and_infinite_logits(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for name, scale, ends in (("usual", 1.0, []), ("extreme", 1.0, [1e9, -1e9] * 40), ("narrow", 1e-6, []),
+                              ("infinite", 1.0, [float("inf"), float("-inf")] * 3), ("tied", 0.0, [])):
+        label = (rng.random(4000) < 0.2).astype(int)
+        logit = 5 + scale * (rng.standard_normal(4000) + label)
+        logit[:len(ends)] = ends
+        rows += [(name, 1, 0, "Test", int(y), float(x)) for y, x in zip(label, logit)]
+    scored = spark.createDataFrame(rows, "run_name string, stage int, epoch int, split string, label int, logit double")
+    exact = {r.run_name: r.auc for r in metrics.roc_auc(scored).collect()}
+    approx = {r.run_name: r.auc_approx for r in metrics.approx_auc_binned(scored).collect()}
+    assert set(approx) == set(exact) and all(abs(approx[k] - exact[k]) <= 0.005 for k in exact)
