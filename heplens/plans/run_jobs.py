@@ -227,7 +227,7 @@ FROM c GROUP BY run_name, stage, epoch, split
 """
 
 # Passes committed by some saved state: (stage, next epoch) of the state beyond the pass.
-_COMMITTED_PASS_SQL = """
+COMMITTED_PASS_SQL = """
 SELECT DISTINCT p.run_name, p.stage, p.epoch
 FROM (SELECT DISTINCT run_name, stage, epoch FROM logit_rows) p
 JOIN run_state s ON s.run_name = p.run_name
@@ -238,7 +238,7 @@ WHERE coalesce(s.current_stage, 1) > p.stage
 HARDEST_SAMPLES_SQL = f"""
 WITH per_row AS ({BCE_LOSS_PER_ROW_SQL}),
 t AS (SELECT * FROM per_row WHERE split = 'Test'),
-c AS ({_COMMITTED_PASS_SQL}),
+c AS ({COMMITTED_PASS_SQL}),
 target AS (
   SELECT run_name, max_by(stage, stage * 1000000 + epoch) AS stage, max_by(epoch, stage * 1000000 + epoch) AS epoch
   FROM (SELECT DISTINCT t.run_name, t.stage, t.epoch FROM t JOIN c USING (run_name, stage, epoch))
@@ -255,7 +255,7 @@ WITH a AS ({ROC_AUC_SQL}),
 l AS ({MEAN_LOSS_SQL}),
 m AS (SELECT * FROM a FULL JOIN l USING (run_name, stage, epoch, split)),
 e AS (SELECT DISTINCT run_name, stage, epoch FROM logit_rows),
-c AS ({_COMMITTED_PASS_SQL})
+c AS ({COMMITTED_PASS_SQL})
 SELECT e.run_name, e.stage, e.epoch,
        max(CASE WHEN m.split = 'Train' THEN m.loss END) AS train_loss,
        max(CASE WHEN m.split = 'Train' THEN m.auc END) AS train_auc,
