@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from heplens.operators import batching, images
 from heplens.session import work_path
 from heplens.sources import images as ingest
-from heplens.sources.tables import WIDE_ARRAY_OPTIONS, read_table, write_table
+from heplens.sources.tables import TENSOR_OPTIONS, read_table, write_table
 
 # DuckDB reference SQL for the archive inventory, used by the tests: the path
 # rules of ingestion over the default dataset root, without decoding.
@@ -104,7 +104,7 @@ def channel_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_sample_tensors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled channel-first tensors of every accepted sample, stored by dataset and split."""
     tensors = _tensors(spark, data_dir).select(*TENSOR_COLUMNS)
-    stored = write_table(tensors, work_path(spark, "tensors"), ["dataset", "split"], WIDE_ARRAY_OPTIONS)
+    stored = write_table(tensors, work_path(spark, "tensors"), ["dataset", "split"], TENSOR_OPTIONS)
     return stored.select(*TENSOR_COLUMNS)
 
 

@@ -43,6 +43,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # them, while zstd keeps the mostly empty detector images as small as the
 # dictionary would.
 WIDE_ARRAY_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+# Readers load a batch of rows at once, but never across row groups.  Tensors
+# of near a million bytes therefore get few rows in a group, which keeps each
+# reading task near 50 MB.
+TENSOR_OPTIONS = WIDE_ARRAY_OPTIONS | {"parquet.block.row.count.limit": "8"}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -55,7 +59,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     schema they were written with: guessed types would turn run ``001`` into 1.
     """
     spark = df.sparkSession
-    if partition_by:  # a few files per partition; adaptive execution splits large ones over tasks
+    if partition_by and options is None:
+        # A few files per partition; adaptive execution splits large ones over tasks.  Pixels are not moved for it.
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for key, value in (options or {}).items():
