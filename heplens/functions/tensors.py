@@ -65,14 +65,8 @@ def vflip(x: np.ndarray) -> np.ndarray:
     return x[:, ::-1, :].copy()
 
 
-def rotate(x: np.ndarray, degrees: float) -> np.ndarray:
-    """Rotate counter-clockwise about the centre, nearest neighbour, zero fill, same size.
-
-    Output pixel (y, x) reads source (ys, xs) with ``dx = x - cx``,
-    ``dy = y - cy``, ``xs = rint(cx + dx cos t - dy sin t)`` and
-    ``ys = rint(cy + dx sin t + dy cos t)``; ``rint`` rounds half to even.
-    """
-    _, h, w = x.shape
+def _rotation_sources(h: int, w: int, degrees: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which output pixels of a rotation lie inside the source image, and the source rows and columns they read."""
     theta = np.deg2rad(degrees)
     cos_t, sin_t = np.cos(theta), np.sin(theta)
     cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
@@ -81,8 +75,36 @@ def rotate(x: np.ndarray, degrees: float) -> np.ndarray:
     xs = np.rint(cx + xx * cos_t - yy * sin_t).astype(np.int64)
     ys = np.rint(cy + xx * sin_t + yy * cos_t).astype(np.int64)
     inside = (xs >= 0) & (xs < w) & (ys >= 0) & (ys < h)
+    return inside, ys[inside], xs[inside]
+
+
+def rotate(x: np.ndarray, degrees: float) -> np.ndarray:
+    """Rotate counter-clockwise about the centre, nearest neighbour, zero fill, same size.
+
+    Output pixel (y, x) reads source (ys, xs) with ``dx = x - cx``,
+    ``dy = y - cy``, ``xs = rint(cx + dx cos t - dy sin t)`` and
+    ``ys = rint(cy + dx sin t + dy cos t)``; ``rint`` rounds half to even.
+    """
+    inside, ys, xs = _rotation_sources(x.shape[1], x.shape[2], degrees)
     out = np.zeros_like(x)
-    out[:, inside] = x[:, ys[inside], xs[inside]]
+    out[:, inside] = x[:, ys, xs]
+    return out
+
+
+def augmented_sums(x: np.ndarray, hflips: np.ndarray, vflips: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+    """Channel sums of ``x`` after each of many flips and rotations, one row per augmentation.
+
+    A rotated image only repeats or drops source pixels, so its sums need how often each pixel is read,
+    not the rotated image itself.
+    """
+    c, h, w = x.shape
+    flat = x.reshape(c, -1).astype(np.float64)
+    out = np.empty((len(degrees), c))
+    for i, (flip_h, flip_v, angle) in enumerate(zip(hflips, vflips, degrees)):
+        _, ys, xs = _rotation_sources(h, w, angle)
+        ys = h - 1 - ys if flip_v else ys
+        xs = w - 1 - xs if flip_h else xs
+        out[i] = flat @ np.bincount(ys * w + xs, minlength=h * w)
     return out
 
 

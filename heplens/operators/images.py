@@ -212,6 +212,49 @@ def preprocess(samples: DataFrame, preset: str, seed: int = 42, stage: int = 1,
                                       draw(seed, stage, epoch, ROTATE))))
 
 
+def pass_features(samples: DataFrame, preset: str, passes: list[tuple[int, int]], seed: int = 42) -> DataFrame:
+    """Channel means of :func:`preprocess` for many passes (stage, epoch), each image decoded once.
+
+    Training samples give one row per pass, with its augmentation; other samples give a single row with a null
+    stage and epoch, since nothing about them changes between passes.
+    """
+    spec = PRESETS[preset]
+    prepare_python_udfs(samples.sparkSession)
+
+    def means(batches):
+        for batch in batches:
+            rows = {"dataset": [], "split": [], "sample_id": [], "label": [], "stage": [], "epoch": [], "features": []}
+            for r in batch.to_pylist():
+                x = K.unstack_channels(r["raster"], r["channels"], r["height"])
+                if spec["resize"]:
+                    x = K.resize_bilinear(x, spec["resize"], spec["resize"])
+                left, right, top, bottom = spec["pad"] or (0, 0, 0, 0)
+                size = (x.shape[1] + top + bottom) * (x.shape[2] + left + right)
+                if r["split"] == "Train":
+                    u = np.array(r["draws"], dtype=np.float64).reshape(-1, 3)
+                    sums = K.augmented_sums(x, u[:, 0] < 0.5, u[:, 1] < 0.5, (2.0 * u[:, 2] - 1.0) * spec["degrees"])
+                    of = passes
+                else:
+                    sums, of = x.reshape(1, x.shape[0], -1).sum(axis=2, dtype=np.float64), [(None, None)]
+                for name in ("dataset", "split", "sample_id", "label"):
+                    rows[name] += [r[name]] * len(of)
+                rows["stage"] += [s for s, _ in of]
+                rows["epoch"] += [e for _, e in of]
+                rows["features"] += (sums / size).tolist()
+            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([
+                ("dataset", pa.string()), ("split", pa.string()), ("sample_id", pa.string()), ("label", pa.int32()),
+                ("stage", pa.int32()), ("epoch", pa.int32()), ("features", pa.list_(pa.float64()))]))
+
+    of_pass = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(e).alias("e")) for s, e in passes])
+    draws = F.flatten(F.transform(of_pass, lambda p: F.array(*[
+        uniform_draw(seed, p["s"], p["e"], F.col("sample_id"), op) for op in (HFLIP, VFLIP, ROTATE)])))
+    return (samples.select("dataset", "split", "sample_id", "label", "height", "channels", "raster",
+                           F.when(F.col("split") == "Train", draws).alias("draws"))
+            .mapInArrow(means, "dataset string, split string, sample_id string, label int, stage int, epoch int, "
+                               "features array<double>")
+            .withColumn("preset", F.lit(preset)))
+
+
 def channel_plane(tensors: DataFrame, k: int = 6) -> DataFrame:
     """One row per pixel of plane ``k`` of each sample that has more than ``k`` channels."""
     plane = F.slice("pixels", F.col("h") * F.col("w") * k + 1, F.col("h") * F.col("w"))

@@ -9,7 +9,6 @@ from heplens.operators import images, models
 from heplens.operators import runs as ops
 from heplens.plans import image_jobs, run_jobs, training
 from heplens.session import work_path
-from heplens.sources import runs as src
 from heplens.sources.tables import read_table
 
 
@@ -48,36 +47,75 @@ def extract_token_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.extract_token_features(tensors, models.PatchMeanNetwork(25, 16, 0), 16)
 
 
-def _training_inputs(spark: SparkSession, data_dir: str, single_stage: bool | None = None):
-    samples = image_jobs.accepted(spark, data_dir)
-    cfg = src.parse_run_configs(read_table(spark, data_dir, "job_submissions"))
-    if single_stage is not None:
-        staged = cfg.filter(F.col("stage") == 2).select("run_name")
-        cfg = cfg.join(staged, "run_name", "left_anti" if single_stage else "left_semi")
-    return samples, cfg
+def _saved_states(spark: SparkSession, data_dir: str, configs: DataFrame) -> dict[str, training.RunState]:
+    """The state every interrupted run goes on from: the pass after its newest complete checkpoint.
+
+    Runs without one start anew.  The saved rate holds only in the stage it was saved in.  Saved states carry no
+    plateau counters, so these start new.
+    """
+    plan = run_jobs.resume_plan(spark, data_dir).filter((F.col("status") == "resume") & F.col("ckpt_stage").isNotNull())
+    rates = configs.select("run_name", F.col("stage").alias("ckpt_stage"), F.col("lr").alias("_lr"),
+                           F.col("weight_decay").alias("_wd"))
+    same = F.col("stage") == F.col("ckpt_stage")
+    saved = plan.join(rates, ["run_name", "ckpt_stage"]).select(
+        "run_name", F.col("ckpt_stage").alias("stage"), (F.col("ckpt_epoch") + 1).alias("next_epoch"),
+        F.when(same, F.col("lr")).otherwise(F.col("_lr")).alias("lr"),
+        F.when(same, F.col("weight_decay")).otherwise(F.col("_wd")).alias("weight_decay"),
+        F.lit(float("-inf")).alias("best"), F.lit(0).alias("bad"))
+    snapshots = read_table(spark, data_dir, "param_snapshots")
+    return training.states_from_tables(saved, ops.restore_checkpoint(plan, snapshots).join(
+        saved.select("run_name"), "run_name"))
+
+
+def _unfinished(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations of the runs that are new or interrupted."""
+    finished = run_jobs.resume_plan(spark, data_dir).filter(F.col("status") == "finished").select("run_name")
+    return run_jobs.configs(spark, data_dir).join(finished, "run_name", "left_anti")
 
 
 def train_classifier_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One invocation of the resumable trainer for every single-stage configured run: one pass each, committed."""
-    samples, cfg = _training_inputs(spark, data_dir, single_stage=True)
-    return training.train_runs(spark, samples, cfg, work_path(spark, "train"), epochs_per_call=1)
+    """Train every unfinished run to its last configured epoch, interrupted ones from their saved state."""
+    cfg = _unfinished(spark, data_dir)
+    return training.train_runs(spark, image_jobs.accepted(spark, data_dir), cfg, work_path(spark, "train"),
+                               _saved_states(spark, data_dir, cfg))
 
 
 def resume_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two invocations of one pass each into the same store: the second resumes from the first's commit."""
-    samples, cfg = _training_inputs(spark, data_dir, single_stage=True)
-    store = work_path(spark, "resume")
-    training.train_runs(spark, samples, cfg, store, epochs_per_call=1)
-    return training.train_runs(spark, samples, cfg, store, epochs_per_call=1)
+    """Train only the interrupted runs to their end, each from its saved state and checkpoint."""
+    cfg = run_jobs.configs(spark, data_dir)
+    states = _saved_states(spark, data_dir, cfg)
+    return training.train_runs(spark, image_jobs.accepted(spark, data_dir),
+                               cfg.filter(F.col("run_name").isin(*states)), work_path(spark, "resume"), states)
 
 
 def fit_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two-stage runs: one invocation advancing each by one pass of its current stage."""
-    samples, cfg = _training_inputs(spark, data_dir, single_stage=False)
-    return training.train_runs(spark, samples, cfg, work_path(spark, "staged"), epochs_per_call=1)
+    """Train the two-stage runs from new weights: everything first, then only a new embedding."""
+    return training.train_runs(spark, image_jobs.accepted(spark, data_dir), _staged(spark, data_dir),
+                               work_path(spark, "staged"))
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    cfg = run_jobs.configs(spark, data_dir)
+    return cfg.join(cfg.filter(F.col("stage") == 2).select("run_name"), "run_name", "left_semi")
+
+
+def fit_with_unfreeze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the two-stage runs from new weights, then a third stage with everything unfrozen; adds the weights."""
+    cfg = _staged(spark, data_dir)
+    third = cfg.filter(F.col("stage") == 2).withColumn("stage", F.lit(3))
+    store = work_path(spark, "unfreeze")
+    passes = training.train_runs(spark, image_jobs.accepted(spark, data_dir), cfg.unionByName(third), store)
+    return passes.join(training.weights_by_pass(spark, store), ["run_name", "stage", "epoch"])
 
 
 def run_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every configured run, single- and two-stage, trained together on a shared scan for one pass."""
-    samples, cfg = _training_inputs(spark, data_dir)
-    return training.train_runs(spark, samples, cfg, work_path(spark, "sweep"), epochs_per_call=1)
+    """Train every configured run from new weights on shared scans of the images."""
+    return training.train_runs(spark, image_jobs.accepted(spark, data_dir), run_jobs.configs(spark, data_dir),
+                               work_path(spark, "sweep"))
+
+
+def restart_from_epoch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart runs from their best checkpoint as new runs, with a fresh optimizer and a lower rate."""
+    best = run_jobs.best_checkpoint_job(spark, data_dir).select("run_name", "stage", "epoch")
+    return training.restart_runs(spark, image_jobs.accepted(spark, data_dir), run_jobs.configs(spark, data_dir), best,
+                                 read_table(spark, data_dir, "param_snapshots"), work_path(spark, "restart"))
