@@ -18,6 +18,8 @@ from heplens.sources.tables import read_table, stage_table
 
 # A document with so large a share of its words in benchmark passages goes as a whole.
 MAX_CONTAMINATION = 0.8
+# Documents whose shingle sets overlap by so many hundredths are near copies.
+NEAR_COPY_PERCENT = 80
 
 
 def tracked(docs: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
     docs = tracked(docs)
-    copies = near_copies.find_near_copies(docs).where("not kept").select("doc_id")
+    copies = near_copies.find_near_copies(docs, NEAR_COPY_PERCENT).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -31,3 +31,13 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch):
     assert 3 in kept[1] and 5 not in kept[1] and 9 not in kept[1]
     assert kept[3][41] == prose(93, 80) and item not in kept[3][40] and item in kept[2][40]
     assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch).select("doc_id").distinct().count() == len(kept[3])
+
+
+def test_near_copies_from_four_fifths_go(spark, scratch):
+    words = prose(94, 120).split()
+    near, far = words.copy(), words.copy()
+    near[30] = near[80] = "changed"  # 106 of 126 shingles shared: 0.84
+    far[20] = far[50] = far[80] = "other"  # 101 of 131 shared: 0.77
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, near, far))],
+                                 "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()} == {0, 2}
