@@ -39,9 +39,15 @@ def with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop documents whose language cannot be told: null texts and texts without a letter.
+
+    Without a single labelled text no language can be learned; the same documents go.
+    """
     docs = tracked(docs)
-    return docs.where(language.language_of(F.col("text"), language.fit_language(docs)) != language.UNKNOWN)
+    model = language.fit_language(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.language_of(F.col("text"), model) != language.UNKNOWN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

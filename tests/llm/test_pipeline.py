@@ -41,3 +41,10 @@ def test_near_copies_from_four_fifths_go(spark, scratch):
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, near, far))],
                                  "doc_id bigint, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, scratch).collect()} == {0, 2}
+
+
+def test_documents_without_any_language_label_stay(spark, scratch):
+    docs = spark.createDataFrame([(d, t, None) for d, t in odd_documents()] + [(50, "текст", None), (51, "日本", None)],
+                                 "doc_id bigint, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()}
+    assert kept == {d for d, _ in odd_documents()} - {12, 13, 14, 16, 17, 18} | {50, 51}
