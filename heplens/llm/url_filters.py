@@ -29,6 +29,11 @@ def url_entries(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.concat(F.array(F.concat(host, path)), domains)))
 
 
+def normal_entry(entry: Column) -> Column:
+    """A list entry with its host in lower case; the path of a page keeps its case."""
+    return F.concat(F.lower(F.substring_index(entry, "/", 1)), F.regexp_replace(entry, "^[^/]+", ""))
+
+
 def validity_intervals(events: DataFrame) -> DataFrame:
     """Turn dated list changes into intervals: (entry, category, valid_from, valid_to).
 
@@ -39,7 +44,7 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     additions to a running interval change nothing.
     """
     changes = events.where("entry is not null and dated_at is not null and action in ('add', 'remove')").select(
-        F.lower("entry").alias("entry"), F.coalesce("category", F.lit("")).alias("category"), "action",
+        normal_entry(F.col("entry")).alias("entry"), F.coalesce("category", F.lit("")).alias("category"), "action",
         "dated_at").distinct()
     later = Window.partitionBy("entry", "category").orderBy("dated_at", "action")
     return (changes.withColumn("valid_to", F.lead("dated_at").over(later))

@@ -141,3 +141,13 @@ def test_captures_see_only_entries_active_at_their_time(spark):
     got = {r.page_id: r.blocked for r in url_filters.filter_captures(captures, events).collect()}
     assert got == {r[0]: r[3] for r in rows}
     assert not any(r.blocked for r in url_filters.filter_captures(captures, events.where("false")).collect())
+
+
+def test_listed_pages_keep_the_case_of_their_path(spark):
+    events = spark.sql("select 'Host.Example/Some/Page' as entry, 'spam' as category, 'add' as action, "
+                       "timestamp'2025-01-01' as dated_at union all select 'BAD.example', 'ads', 'add', timestamp'2025-01-01'")
+    urls = ["https://HOST.example/Some/Page?q", "https://host.example/some/page", "http://www.bad.example/A"]
+    captures = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").selectExpr(
+        "*", "timestamp'2025-02-01' as fetched_at")
+    got = {r.page_id: r.entry for r in url_filters.filter_captures(captures, events).collect()}
+    assert got == {0: "host.example/Some/Page", 1: None, 2: "bad.example"}
