@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ from heplens.sources.tables import stage_table
 
 # Codebooks are fitted on at most so many vectors; every vector is indexed.
 TRAINING_ROWS = 10_000
+# So many of them are compared with all vectors of their label, to see in which cells true neighbours lie.
+SAMPLE_QUERIES = 4096
+# With fewer true neighbours than this, invented ones among the vectors' own directions count too.
+FEW_NEIGHBOURS = 1000
 TARGET_RECALL = 0.999
 CELL_ROWS = 1000
 BLOCK_ROWS = 16_384
@@ -56,28 +61,128 @@ class MultiIndex:
         return np.argsort((left[:, :, None] + right[:, None, :]).reshape(len(rows), -1), axis=1, kind="stable")
 
 
-def fit_index(rows: np.ndarray, codes: int, similarity: float, recall: float = TARGET_RECALL) -> MultiIndex:
-    """Fit the codebooks, and the number of nearest cells to visit.
+def _unit(rows: np.ndarray) -> np.ndarray:
+    norm = np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.where(norm > 0, norm, 1)
 
-    That number is the least that finds ``recall`` of neighbours lying just at
-    the threshold ``similarity`` in random directions; closer ones are found
-    more often.
+
+def fit_index(rows: np.ndarray, codes: int, similarity: float) -> MultiIndex:
+    """Fit the codebooks, and a least number of nearest cells to visit.
+
+    That number finds the target recall of neighbours lying just at the
+    threshold ``similarity`` in random directions.  ``widen`` raises it to
+    what true neighbours take.
     """
-    rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = _unit(rows)
     middle = (rows.shape[1] + 1) // 2
     index = MultiIndex((fit_codebook(rows[:, :middle], codes), fit_codebook(rows[:, middle:], codes)))
-    away = np.random.default_rng(7).standard_normal(rows.shape)
-    away -= (away * rows).sum(1, keepdims=True) * rows
-    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    neighbours = similarity * rows + math.sqrt(1 - similarity ** 2) * away
-    ranks = np.empty(len(rows))
-    for i in range(0, len(rows), QUERY_ROWS):
-        own = index.cell_order(neighbours[i:i + QUERY_ROWS])[:, :1]
-        ranks[i:i + QUERY_ROWS] = (index.cell_order(rows[i:i + QUERY_ROWS]) == own).argmax(1)
-    index.visits = int(np.quantile(ranks, recall, method="higher")) + 1
+    index.visits = invented_visits(index, rows, np.random.default_rng(7).standard_normal(rows.shape), similarity)
     return index
 
 
+def invented_visits(index: MultiIndex, rows: np.ndarray, towards: np.ndarray, similarity: float) -> int:
+    """Cells to visit from unit vectors for neighbours just at the threshold, in the directions of ``towards``."""
+    away = _unit(towards - (towards * rows).sum(1, keepdims=True) * rows)
+    neighbours = similarity * rows + math.sqrt(1 - similarity ** 2) * away
+    cells = np.concatenate([index.cell_order(neighbours[i:i + QUERY_ROWS])[:, 0]
+                            for i in range(0, len(rows), QUERY_ROWS)])
+    return int(np.quantile(cell_ranks(index, rows, np.arange(len(rows)), cells), TARGET_RECALL, method="higher")) + 1
+
+
+def cell_ranks(index: MultiIndex, rows: np.ndarray, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """How many cells are nearer to row ``queries[i]`` than ``cells[i]``; ``queries`` ascend."""
+    ranks = np.empty(len(queries), np.int64)
+    for start in range(0, len(rows), QUERY_ROWS):
+        place = np.argsort(index.cell_order(rows[start:start + QUERY_ROWS]), axis=1)
+        a, b = np.searchsorted(queries, [start, start + QUERY_ROWS])
+        ranks[a:b] = place[queries[a:b] - start, cells[a:b]]
+    return ranks
+
+
+def widen(index: MultiIndex, rows: np.ndarray, similarity: float, queries: np.ndarray, cells: np.ndarray,
+          count: np.ndarray) -> None:
+    """Raise the visits until they find the target recall of true neighbours.
+
+    Row ``queries[i]`` has ``count[i]`` of them in ``cells[i]``.  The recall
+    holds over all neighbours and also as the mean over the rows that have any,
+    so a dense group does not outweigh the rest.
+    """
+    rows = _unit(rows)
+    if count.sum() < FEW_NEIGHBOURS:
+        index.visits = max(index.visits, invented_visits(index, rows, np.roll(rows, 1, axis=0), similarity))
+    if len(queries):
+        ranks = cell_ranks(index, rows, queries, cells)
+        order = np.argsort(ranks)
+        for weight in (count, count / np.bincount(queries, count)[queries]):
+            reached = np.cumsum(weight[order])
+            last = np.searchsorted(reached, TARGET_RECALL * reached[-1])
+            index.visits = max(index.visits, int(ranks[order[last]]) + 1)
+
+
+def _neighbour_task(batches: Iterable[pa.RecordBatch], indexes: dict[int, MultiIndex], similarity: float,
+                    asked: dict[tuple[int, str], tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Counts of the sampled vectors' true neighbours by cell.
+
+    ``asked`` has the sample by dimension and label: numbers, classes and unit vectors.
+    """
+    for batch in batches:
+        found = [np.zeros((0, 4), np.int64)]
+        length = pc.list_value_length(batch["vector"])
+        for size, index in indexes.items():
+            part = batch.filter(pc.equal(length, size))
+            rows = _unit(part["vector"].flatten().to_numpy().reshape(-1, size).astype(float)).astype(np.float32)
+            ids, labels = part["class"].to_numpy(), part["label"].to_numpy(zero_copy_only=False)
+            for label in set(labels):
+                if (size, label) not in asked:
+                    continue
+                own = np.flatnonzero(labels == label)
+                cells = np.concatenate([index.cell_order(rows[own[i:i + QUERY_ROWS]].astype(float))[:, 0]
+                                        for i in range(0, len(own), QUERY_ROWS)])
+                own, cells = own[np.argsort(cells, kind="stable")], np.sort(cells)
+                first = np.flatnonzero(np.diff(cells, prepend=-1))
+                numbers, classes, queries = asked[size, label]
+                for i in range(0, len(queries), QUERY_ROWS):
+                    near = queries[i:i + QUERY_ROWS] @ rows[own].T >= similarity
+                    near &= classes[i:i + QUERY_ROWS, None] != ids[own]
+                    count = np.add.reduceat(near, first, axis=1, dtype=np.int64)
+                    a, b = np.nonzero(count)
+                    found.append(np.stack([np.full(len(a), size), numbers[i + a], cells[first[b]], count[a, b]], 1))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found).T], ["size", "query", "cell", "n"])
+
+
+def fit_indexes(classes: DataFrame, similarity: float) -> dict[int, MultiIndex]:
+    """An index for each dimension, from a sample of the classes and its true neighbours among all of them."""
+    shape = classes.agg(F.count("*"), F.count_distinct("label")).first()
+    codes = max(2, math.ceil(math.sqrt(shape[0] / max(shape[1], 1) / CELL_ROWS)))
+    sample: dict[int, list] = {}
+    for r in (classes.orderBy(F.xxhash64("class"), "class").limit(TRAINING_ROWS)
+              .select("class", "label", "vector").toLocalIterator()):
+        sample.setdefault(len(r[2]), []).append((r[0], r[1], np.array(r[2], np.float32)))
+    sample = {n: rows for n, rows in sample.items() if n > 1}
+    indexes = {n: fit_index(np.stack([r[2] for r in rows]).astype(float), codes, similarity)
+               for n, rows in sample.items()}
+    asked = {}
+    for n, rows in sample.items():
+        labels = np.array([r[1] for r in rows[:SAMPLE_QUERIES]], object)
+        for label in set(labels):
+            own = np.flatnonzero(labels == label)
+            asked[n, label] = own, np.array([rows[i][0] for i in own]), _unit(
+                np.stack([rows[i][2] for i in own]).astype(float)).astype(np.float32)
+    sent = classes.sparkSession.sparkContext.broadcast((indexes, similarity, asked))
+
+    def neighbours(batches):
+        return _neighbour_task(batches, *sent.value)
+
+    found = (classes.select("class", "label", "vector").mapInArrow(
+        neighbours, "size bigint, query bigint, cell bigint, n bigint")
+        .groupBy("size", "query", "cell").agg(F.sum("n").alias("n")).toPandas().sort_values(["size", "query"]))
+    for n, rows in sample.items():
+        own = found[found["size"] == n]
+        widen(indexes[n], np.stack([r[2] for r in rows[:SAMPLE_QUERIES]]).astype(float), similarity,
+              *(own[name].to_numpy(np.int64) for name in ("query", "cell", "n")))
+    return indexes
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     """Vectors of one dimension, sent as float32 bytes, in double precision."""
     return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1).astype(float)
@@ -144,7 +249,7 @@ def find_near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str
     Equal vectors of a label form a class that is compared once.  Codebooks on
     vector halves make a grid of cells; every class is indexed in its own cell
     and compared exactly with the members of the nearest cells, as many as the
-    target recall takes.  A cell with very many members is compared in pairs
+    target recall takes for the true neighbours of a sample.  A cell with very many members is compared in pairs
     of blocks.  Counts and groups leave a task, never all pairs.
 
     Null labels, and vectors that are null, zero or hold null or non-finite
@@ -162,13 +267,7 @@ def find_near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str
     classes = stage_table(usable.groupBy("label", "hash1", "hash2").agg(
         F.min("id").alias("class"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")), "vectors")
 
-    shape = classes.agg(F.count("*"), F.count_distinct("label")).first()
-    codes = max(2, math.ceil(math.sqrt(shape[0] / max(shape[1], 1) / CELL_ROWS)))
-    sample = [np.array(r[0]) for r in classes.orderBy(F.xxhash64("class"), "class").limit(TRAINING_ROWS)
-              .select("vector").toLocalIterator()]
-    sizes = {len(v) for v in sample}
-    indexes = {n: fit_index(np.stack([v for v in sample if len(v) == n]).astype(float), codes, similarity)
-               for n in sizes if n > 1}
+    indexes = fit_indexes(classes, similarity)
 
     def place(batches):
         return _place_task(batches, indexes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from heplens.llm import near_copies
+from heplens.llm import near_copies, near_vectors
 from heplens.llm.components import connected_components, exact_clusters
 from heplens.llm.near_copies import find_near_copies
 from heplens.llm.near_vectors import find_near_vectors
@@ -106,3 +106,16 @@ def test_near_vectors_match_brute_force(spark):
     least = groups(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(links))])
     assert np.mean([got[i][1] == least[i] for i in ids]) > 0.99
     assert all(got[i] == (0, i, True) for i in range(600, 608))
+
+
+def test_near_vectors_of_low_rank_in_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 10)  # 625 cells
+    rng = np.random.default_rng(3)
+    matrix = rng.standard_normal((6000, 8)) @ rng.standard_normal((8, 128)) + 0.05 * rng.standard_normal((6000, 128))
+    matrix = matrix.astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(matrix)],
+                                 "vec_id bigint, embedding array<float>, label int")
+    found = sum(r.n_links for r in find_near_vectors(rows).select("n_links").collect())
+    matrix = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    links = (matrix @ matrix.T >= 0.93).sum() - len(matrix)
+    assert links > 1000 and 0.99 * links <= found <= links
