@@ -18,6 +18,9 @@ TRAINING_ROWS = 500
 LANDMARKS = 32
 SHARES = 20
 
+# Texts whose n-grams are handled at once; each takes about 40 KB, however short it is.
+CHUNK = {"max_bytes": 1 << 19, "max_rows": 512}
+
 GRAM_LENGTHS = (1, 2, 3, 4)
 GRAM_BITS = 13
 UNKNOWN = "und"
@@ -84,7 +87,7 @@ def fit_classifier(present: np.ndarray, languages: np.ndarray, landmarks: int =
 
 
 def _presence_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, max_bytes=1 << 19):
+    for chunk in text_chunks(batches, **CHUNK):
         bits = np.packbits(gram_presence(chunk.buf, chunk.bounds), axis=1)
         yield pa.RecordBatch.from_arrays([chunk.table["lang"].combine_chunks(), chunk.table["id"].combine_chunks(),
                                           pa.array([r.tobytes() for r in bits], pa.binary())], ["lang", "id", "grams"])
@@ -142,7 +145,7 @@ def language_of(text: Column, model: KernelClassifier) -> Column:
     @F.arrow_udf("string")
     def predict(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        found = [_predict(sent.value, chunk)[0] for chunk in text_chunks([batch], max_bytes=1 << 19)]
+        found = [_predict(sent.value, chunk)[0] for chunk in text_chunks([batch], **CHUNK)]
         return pa.concat_arrays([*found, pa.array([], pa.string())])
 
     return predict(text.cast("binary"))
@@ -160,7 +163,7 @@ def identify_language(docs: DataFrame, model: KernelClassifier, id_col: str = "d
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def task(batches):
-        for chunk in text_chunks(batches, max_bytes=1 << 19):
+        for chunk in text_chunks(batches, **CHUNK):
             yield pa.RecordBatch.from_arrays([chunk.table["id"].combine_chunks(), *_predict(sent.value, chunk)],
                                              ["doc_id", "lang_pred", "score"])
 

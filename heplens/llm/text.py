@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
+CHUNK_ROWS = 1 << 14
 
 
 @dataclass
@@ -76,21 +77,26 @@ def _chunk(parts: list[pa.RecordBatch], column: str) -> TextChunk:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
-                max_bytes: int = CHUNK_BYTES) -> Iterator[TextChunk]:
-    """Regroup batches so that each chunk holds at most ``max_bytes`` of text, or one longer document."""
-    parts, size = [], 0
+                max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[TextChunk]:
+    """Regroup batches so that each chunk holds at most ``max_bytes`` of text, or one longer document.
+
+    No chunk has more than ``max_rows`` documents, however short they are.
+    """
+    parts, size, rows = [], 0, 0
     for batch in batches:
         offsets = _offsets(batch.column(column))
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[start] + max_bytes - size, side="right")) - 1
+            end = min(end, start + max_rows - rows)
             if end <= start and parts:
                 yield _chunk(parts, column)
-                parts, size = [], 0
+                parts, size, rows = [], 0, 0
                 continue
             end = max(end, start + 1)
             parts.append(batch.slice(start, end - start))
             size += int(offsets[end] - offsets[start])
+            rows += end - start
             start = end
     if parts:
         yield _chunk(parts, column)
