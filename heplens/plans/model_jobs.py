@@ -50,18 +50,23 @@ def extract_token_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_states(spark: SparkSession, data_dir: str, configs: DataFrame) -> dict[str, training.RunState]:
     """The state every interrupted run goes on from: the pass after its newest complete checkpoint.
 
-    Runs without one start anew.  The saved rate holds only in the stage it was saved in.  Saved states carry no
-    plateau counters, so these start new.
+    Runs without one start anew.  Saved states carry no plateau counters, so the best AUC and the bad epochs come from
+    replaying the logged epochs up to the checkpoint.  The saved rate holds where the checkpoint is that of the saved
+    state; an older checkpoint takes the rate that the replay gives.
     """
     plan = run_jobs.resume_plan(spark, data_dir).filter((F.col("status") == "resume") & F.col("ckpt_stage").isNotNull())
     rates = configs.select("run_name", F.col("stage").alias("ckpt_stage"), F.col("lr").alias("_lr"),
                            F.col("weight_decay").alias("_wd"))
+    replayed = (run_jobs.plateaus(spark, data_dir).join(plan.select("run_name", "ckpt_stage", "ckpt_epoch"), "run_name")
+                .filter((F.col("stage") == F.col("ckpt_stage")) & (F.col("epoch") <= F.col("ckpt_epoch")))
+                .groupBy("run_name").agg(F.max_by(F.struct("best", "bad_epochs", "next_lr"), "epoch").alias("r")))
     same = F.col("stage") == F.col("ckpt_stage")
-    saved = plan.join(rates, ["run_name", "ckpt_stage"]).select(
+    newest = same & (F.col("ckpt_epoch") + 1 == F.col("next_epoch"))
+    saved = plan.join(rates, ["run_name", "ckpt_stage"]).join(replayed, "run_name", "left").select(
         "run_name", F.col("ckpt_stage").alias("stage"), (F.col("ckpt_epoch") + 1).alias("next_epoch"),
-        F.when(same, F.col("lr")).otherwise(F.col("_lr")).alias("lr"),
+        F.when(newest, F.col("lr")).otherwise(F.coalesce("r.next_lr", "_lr")).alias("lr"),
         F.when(same, F.col("weight_decay")).otherwise(F.col("_wd")).alias("weight_decay"),
-        F.lit(float("-inf")).alias("best"), F.lit(0).alias("bad"))
+        F.coalesce("r.best", F.lit(float("-inf"))).alias("best"), F.coalesce("r.bad_epochs", F.lit(0)).alias("bad"))
     snapshots = read_table(spark, data_dir, "param_snapshots")
     return training.states_from_tables(saved, ops.restore_checkpoint(plan, snapshots).join(
         saved.select("run_name"), "run_name"))
