@@ -1,4 +1,4 @@
-"""What all runs of a dataset say together: doubtful labels and ensembles."""
+"""What all runs of a dataset say together: doubtful labels, ensembles, and which runs are really worse."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from heplens.functions.columns import bce_with_logits
 from heplens.operators import metrics
+from heplens.operators.ranking import running_totals, with_value_buckets
 from heplens.operators.runs import EPOCH_KEY, is_committed, state_frontier
+from heplens.sources.tables import stage_table
 
 SAMPLE = ["dataset", "split", "sample_id", "label"]
 
@@ -36,6 +38,14 @@ def suspect_labels(rows: DataFrame) -> DataFrame:
             .select(*SAMPLE, "n_runs", "n_wrong", "wrong_share", "mean_loss", "mean_logit"))
 
 
+def best_runs(members: DataFrame) -> DataFrame:
+    """Per dataset, the number of runs and the one with the greatest AUC over its own rows, if any has one."""
+    single = metrics.roc_auc(members, ["dataset", "run_name"])
+    order = F.when(F.col("auc").isNotNull(), F.struct((-F.col("auc")).alias("a"), "run_name"))
+    return single.groupBy("dataset").agg(F.count("*").alias("n_runs"), F.min_by("run_name", order).alias("best_run"),
+                                         F.max("auc").alias("best_run_auc"))
+
+
 def ensemble_evaluation(rows: DataFrame) -> DataFrame:
     """AUC and loss of the runs' mean test logits, beside the best single run."""
     members = rows.filter(F.col("split") == "Test")
@@ -43,11 +53,50 @@ def ensemble_evaluation(rows: DataFrame) -> DataFrame:
     auc = metrics.roc_auc(mean, ["dataset"]).select("dataset", F.col("auc").alias("ensemble_auc"))
     loss = mean.groupBy("dataset").agg(F.count("*").alias("n_samples"),
                                        F.avg(bce_with_logits("logit", "label")).alias("ensemble_loss"))
-    single = metrics.roc_auc(members, ["dataset", "run_name"])
-    order = F.when(F.col("auc").isNotNull(), F.struct((-F.col("auc")).alias("a"), "run_name"))
-    best = single.groupBy("dataset").agg(F.count("*").alias("n_runs"), F.min_by("run_name", order).alias("best_run"),
-                                         F.max("auc").alias("best_run_auc"))
-    return (best.join(loss, "dataset").join(auc, "dataset", "left")
+    return (best_runs(members).join(loss, "dataset").join(auc, "dataset", "left")
             .withColumn("gain", F.col("ensemble_auc") - F.col("best_run_auc"))
             .select("dataset", "n_runs", "n_samples", "ensemble_auc", "ensemble_loss", "best_run", "best_run_auc",
                     "gain"))
+
+
+def _placements(pairs: DataFrame, logit: str, name: str) -> DataFrame:
+    """Adds ``name``: the share of the other class that ``logit`` puts on the right side of each sample, ties half."""
+    counts = with_value_buckets(metrics.score_counts(pairs, ["run_name"], logit), logit)
+    ranked = running_totals(counts, ["run_name"], [logit], ["pos", "neg"])
+    below = F.when(F.col("label") == 1, (F.col("neg_below") + F.col("neg") / 2) / F.nullif("n_neg", F.lit(0))).otherwise(
+        1 - (F.col("pos_below") + F.col("pos") / 2) / F.nullif("n_pos", F.lit(0)))
+    return (pairs.join(ranked.drop("bucket"), ["run_name", logit])
+            .withColumn(name, below).drop("pos", "neg", "pos_below", "neg_below"))
+
+
+def leader_significance(rows: DataFrame) -> DataFrame:
+    """How far each run's test AUC lies below that of its dataset's best run, and how surely.
+
+    Both runs scored the same samples, so their AUCs vary together.  The standard error therefore comes from each
+    sample's placement among the other class, under one run minus the other.  ``z`` is the difference in standard
+    errors.  A run that shares no samples with the leader gets zero counts and nulls.
+    """
+    members = rows.filter(F.col("split") == "Test")
+    leaders = best_runs(members).filter(F.col("best_run").isNotNull()).select("dataset", F.col("best_run").alias("leader"))
+    samples = members.groupBy("dataset", "run_name", "sample_id", "label").agg(F.avg("logit").alias("logit")).join(
+        leaders, "dataset")
+    led = samples.filter(F.col("run_name") == F.col("leader")).select(
+        "dataset", "sample_id", "label", F.col("logit").alias("leader_logit"))
+    others = samples.filter(F.col("run_name") != F.col("leader"))
+    shared = others.join(led, ["dataset", "sample_id", "label"]).select("run_name", "label", "logit", "leader_logit")
+    totals = shared.groupBy("run_name").agg(F.count_if(F.col("label") == 1).alias("n_pos"),
+                                            F.count_if(F.col("label") != 1).alias("n_neg"))
+    pairs = stage_table(shared.join(totals, "run_name"), "paired-scores")
+    placed = _placements(_placements(pairs, "logit", "own"), "leader_logit", "led").withColumn(
+        "change", F.col("led") - F.col("own"))
+    positive, negative = F.col("label") == 1, F.col("label") != 1
+    found = placed.groupBy("run_name").agg(
+        F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
+        F.avg(F.when(positive, F.col("own"))).alias("auc"), F.avg(F.when(positive, F.col("led"))).alias("leader_auc"),
+        F.sqrt(F.var_samp(F.when(positive, F.col("change"))) / F.first("n_pos")
+               + F.var_samp(F.when(negative, F.col("change"))) / F.first("n_neg")).alias("std_error"))
+    diff = F.col("leader_auc") - F.col("auc")
+    return others.select("dataset", "run_name", "leader").distinct().join(found, "run_name", "left").select(
+        "dataset", "run_name", "leader", F.coalesce("n_pos", F.lit(0)).alias("n_pos"),
+        F.coalesce("n_neg", F.lit(0)).alias("n_neg"), "auc", "leader_auc", diff.alias("diff"), "std_error",
+        (diff / F.nullif("std_error", F.lit(0.0))).alias("z"))

@@ -50,6 +50,31 @@ SELECT dataset, n_runs, n_samples, a.auc AS ensemble_auc, ensemble_loss, best_ru
 FROM best JOIN loss USING (dataset) JOIN (SELECT dataset, auc FROM auc WHERE run_name IS NULL) a USING (dataset)
 """
 
+LEADER_SIGNIFICANCE_SQL = f"""
+WITH m AS (SELECT dataset, run_name, sample_id, label, avg(logit) AS z
+           FROM ({_MEMBER_ROWS_SQL}) WHERE split = 'Test' GROUP BY ALL),
+l AS (SELECT dataset, best_run AS leader FROM ({ENSEMBLE_EVALUATION_SQL}) WHERE best_run IS NOT NULL),
+s AS (SELECT m.*, leader, b.z AS zl FROM m JOIN l USING (dataset)
+      JOIN m b ON b.dataset = m.dataset AND b.run_name = leader AND b.sample_id = m.sample_id AND b.label = m.label
+      WHERE m.run_name <> leader),
+-- every positive beside every negative: 1 if it scores higher, 1/2 on ties
+p AS (SELECT a.run_name, a.sample_id AS pos_id, b.sample_id AS neg_id,
+             (sign(a.z - b.z) + 1) / 2 AS own, (sign(a.zl - b.zl) + 1) / 2 AS led
+      FROM s a JOIN s b ON a.run_name = b.run_name AND a.label = 1 AND b.label <> 1),
+v AS (SELECT run_name, var_samp(d) AS v FROM (
+        SELECT run_name, pos_id, avg(led - own) AS d FROM p GROUP BY ALL) GROUP BY run_name),
+w AS (SELECT run_name, var_samp(d) AS w FROM (
+        SELECT run_name, neg_id, avg(led - own) AS d FROM p GROUP BY ALL) GROUP BY run_name),
+a AS (SELECT run_name, avg(own) AS auc, avg(led) AS leader_auc FROM p GROUP BY run_name),
+n AS (SELECT run_name, count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label <> 1) AS n_neg FROM s GROUP BY run_name)
+SELECT dataset, run_name, leader, coalesce(n_pos, 0) AS n_pos, coalesce(n_neg, 0) AS n_neg, auc, leader_auc,
+       leader_auc - auc AS diff, sqrt(v / n_pos + w / n_neg) AS std_error,
+       (leader_auc - auc) / nullif(sqrt(v / n_pos + w / n_neg), 0) AS z
+FROM (SELECT DISTINCT dataset, run_name FROM m) JOIN l USING (dataset)
+LEFT JOIN n USING (run_name) LEFT JOIN a USING (run_name) LEFT JOIN v USING (run_name) LEFT JOIN w USING (run_name)
+WHERE run_name <> leader
+"""
+
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensembles.latest_committed_rows(read_table(spark, data_dir, "logit_rows"),
@@ -64,3 +89,8 @@ def suspect_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset, the mean logits of all runs against the best single run."""
     return ensembles.ensemble_evaluation(stage_table(_rows(spark, data_dir), "member-rows"))
+
+
+def leader_significance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs are really worse than the best one of their dataset, and which only by chance."""
+    return ensembles.leader_significance(stage_table(_rows(spark, data_dir), "member-rows"))

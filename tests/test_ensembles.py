@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from heplens.operators import ensembles
 from heplens.plans import ensemble_jobs
 from tests.compare import assert_same
 
@@ -20,3 +21,24 @@ def test_ensemble_evaluation(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert assert_same(ensemble_jobs.ensemble_evaluation_job(spark, data_dir), ensemble_jobs.ENSEMBLE_EVALUATION_SQL,
                        data_dir, ["dataset"]) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_leader_significance(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    assert assert_same(ensemble_jobs.leader_significance_job(spark, data_dir), ensemble_jobs.LEADER_SIGNIFICANCE_SQL,
+                       data_dir, ["run_name"]) > 0
+
+
+def test_leader_significance_of_ties_and_small_classes(spark):
+    def rows(run, dataset, scores):
+        return [(dataset, run, "Test", f"s{i}", int(i < 2), float(z)) for i, z in scores.items()]
+
+    table = spark.createDataFrame(
+        rows("best", "tau", {0: 3, 1: 2, 2: 1, 3: 0}) + rows("same", "tau", {0: 3, 1: 2, 2: 1, 3: 0})
+        + rows("tied", "tau", {0: 1, 1: 1, 2: 1, 3: 1}) + rows("one", "tau", {0: 0, 2: 1})
+        + rows("apart", "tau", {7: 1}) + rows("alone", "top", {0: 1}),
+        "dataset string, run_name string, split string, sample_id string, label int, logit double")
+    got = {r.run_name: tuple(r)[3:] for r in ensembles.leader_significance(table).collect()}
+    assert got == {"same": (2, 2, 1.0, 1.0, 0.0, 0.0, None), "tied": (2, 2, 0.5, 1.0, 0.5, 0.0, None),
+                   "one": (1, 1, 0.0, 1.0, 1.0, None, None), "apart": (0, 0, None, None, None, None, None)}
