@@ -47,6 +47,13 @@ def extract_token_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.extract_token_features(tensors, models.PatchMeanNetwork(25, 16, 0), 16)
 
 
+def score_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image scored by the same network at three input sizes, in one scan."""
+    nets = [models.ImageModel(name, models.WaveNetwork, reads) for name, reads in (
+        ("net125", "original"), ("net128", "pad128"), ("net224", "resize224"))]
+    return models.score_batches(image_jobs.accepted(spark, data_dir), nets)
+
+
 def _saved_states(spark: SparkSession, data_dir: str, configs: DataFrame) -> dict[str, training.RunState]:
     """The state every interrupted run goes on from: the pass after its newest complete checkpoint.
 

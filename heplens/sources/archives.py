@@ -14,6 +14,8 @@ build it:
   whole, so archives far larger than a task's memory work.  Archives must
   sit on a file system that every executor mounts under the same path.
 
+:func:`unpack_archives` writes the members as files instead, for trainers that read a folder tree.
+
 Member paths become ``<out_root>/<top folder>/<rest>``, where an optional
 ``rename`` maps an archive's top folder to another name, as a ``mv`` after
 unzipping would.  Members that would land outside ``out_root`` (absolute
@@ -23,13 +25,19 @@ names or ``..`` parts) are dropped, like directory entries.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 import posixpath
+import shutil
+import uuid
 import zipfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from heplens.session import local_path, prepare_python_udfs
 
@@ -126,3 +134,106 @@ def extract_archives(spark: SparkSession, archives: str, out_root: str = "file:/
     tasks = max(1, -(-n_members // members_per_task))
     spread = members.repartition(tasks, "member")
     return spread.mapInPandas(_read_members(out_root, rename), LISTING_SCHEMA)
+
+
+@dataclass
+class StagedFiles(WriterCommitMessage):
+    """One task's folder of finished files; its ``index`` holds one target path a line, in the files' order."""
+
+    folder: str
+
+
+class MemberWriter(DataSourceWriter):
+    """Writes archive members (archive_path, member, path) as files below a target folder, in two phases.
+
+    Tasks copy members to files in staging folders of their own, a few bytes at a time.  Only when all tasks have
+    succeeded are the files moved to their paths, each in one step, so nobody ever reads half a file and a lost task
+    leaves nothing behind.  Files that are already there are replaced.
+    """
+
+    def __init__(self, target: str):
+        self.target = target
+        self.staging = os.path.join(target, f".staging-{uuid.uuid4().hex}")
+
+    def write(self, iterator: Iterator) -> StagedFiles:
+        folder = os.path.join(self.staging, uuid.uuid4().hex)
+        os.makedirs(folder)
+        opened: tuple[str | None, zipfile.ZipFile | None] = (None, None)
+        with open(os.path.join(folder, "index"), "w", encoding="utf-8", errors="surrogateescape") as index:
+            for number, row in enumerate(iterator):
+                if row["archive_path"] != opened[0]:
+                    if opened[1]:
+                        opened[1].close()
+                    opened = (row["archive_path"], zipfile.ZipFile(local_path(row["archive_path"])))
+                with opened[1].open(row["member"]) as source, open(os.path.join(folder, str(number)), "wb") as file:
+                    shutil.copyfileobj(source, file)
+                index.write(row["path"].replace("\n", "\0") + "\n")
+        if opened[1]:
+            opened[1].close()
+        return StagedFiles(folder)
+
+    def commit(self, messages: list[StagedFiles | None]) -> None:
+        made = set()
+        for message in filter(None, messages):
+            with open(os.path.join(message.folder, "index"), encoding="utf-8", errors="surrogateescape", newline="\n") as index:
+                for number, line in enumerate(index):
+                    path = os.path.join(self.target, line[:-1].replace("\0", "\n"))
+                    if os.path.dirname(path) not in made:
+                        os.makedirs(os.path.dirname(path), exist_ok=True)
+                        made.add(os.path.dirname(path))
+                    os.replace(os.path.join(message.folder, str(number)), path)
+        shutil.rmtree(self.staging, ignore_errors=True)
+
+    def abort(self, messages: list[StagedFiles | None]) -> None:
+        shutil.rmtree(self.staging, ignore_errors=True)
+
+
+class MemberFiles(DataSource):
+    """``df.write.format("archive_members").mode("append").save(folder)``; see :class:`MemberWriter`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "archive_members"
+
+    def writer(self, schema, overwrite: bool) -> MemberWriter:
+        return MemberWriter(local_path(self.options["path"]))
+
+
+def _check_files(target: str):
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for path in batch["path"]:
+                with open(os.path.join(target, path), "rb") as file:
+                    found.append((os.fstat(file.fileno()).st_size, hashlib.file_digest(file, "sha256").hexdigest()))
+            sizes, digests = zip(*found) if found else ((), ())
+            yield batch[["archive", "member", "path"]].assign(status="extracted", n_bytes=sizes, sha256=digests)
+    return check
+
+
+def unpack_archives(spark: SparkSession, archives: str, target: str,
+                    rename: dict[str, dict[str, str]] | None = None, members_per_task: int = 2_000) -> DataFrame:
+    """Unpack the matched zip archives into the folder tree below ``target``; returns what became of every member.
+
+    ``rename`` gives, for an archive's file name, new names of its top folders.  Members that would land outside
+    ``target`` are rejected, and directory entries are left out.  Returns archive, member, status (``extracted`` or
+    ``rejected``) and, read back from the extracted file, its path below ``target``, n_bytes and sha256.  A rerun
+    replaces the files by equal ones.  ``target`` must be a folder that every executor mounts under the same path.
+    """
+    spark.dataSource.register(MemberFiles)
+
+    @F.udf("string")
+    def path_of(archive, member):
+        return safe_member_path(member, (rename or {}).get(archive))
+
+    members = list_archive_members(spark, archives).dropDuplicates(["archive_path", "member"]).withColumn(
+        "path", path_of("archive", "member"))
+    safe = members.where("path is not null").select("archive_path", "archive", "member", "path")
+    tasks = safe.count() // members_per_task + 1
+    dealt = safe.repartition(tasks, "member").sortWithinPartitions("archive_path")
+    dealt.write.format("archive_members").mode("append").save(target)
+    schema = "archive string, member string, path string, status string, n_bytes bigint, sha256 string"
+    checked = dealt.mapInPandas(_check_files(local_path(target)), schema)
+    rejected = members.where("path is null").select("archive", "member", F.lit("rejected").alias("status"))
+    return checked.unionByName(rejected, allowMissingColumns=True).select(
+        "archive", "member", "status", "path", "n_bytes", "sha256")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zipfile
 
@@ -54,6 +55,37 @@ def test_extract_archives_round_trip(spark, zips):
         assert row["modified"] is not None
 
 
+def tree(folder):
+    return {os.path.relpath(os.path.join(at, name), folder): open(os.path.join(at, name), "rb").read()
+            for at, _, names in os.walk(folder) for name in names}
+
+
+def test_unpacked_tree_equals_the_members_and_a_rerun_leaves_it(spark, zips, scratch):
+    folder, _, _ = zips
+    target = os.path.join(folder, "tree", "data")
+    rename = {"Tau_Dataset.zip": {"Tau_Dataset": "Tau"}}
+    for _ in range(2):
+        rows = archives.unpack_archives(spark, os.path.join(folder, "*.zip"), target, rename, members_per_task=7).collect()
+        want = {f"Tau/{k.split('/', 1)[1]}": v for k, v in SAFE.items()}
+        want |= {f"Top/Train/1/{i:08d}.png": bytes([i]) * (i + 1) for i in range(30)}
+        assert tree(os.path.dirname(target)) == {f"data/{k}": v for k, v in want.items()}
+        assert {r.path: (r.n_bytes, r.sha256) for r in rows if r.status == "extracted"} == {
+            k: (len(v), hashlib.sha256(v).hexdigest()) for k, v in want.items()}
+        assert {tuple(r)[1:] for r in rows if r.status == "rejected"} == {
+            (m, "rejected", None, None, None) for m in set(MEMBERS) - set(SAFE)}
+
+
+def test_failed_unpacking_leaves_no_files(spark, scratch):
+    path = make_archive(scratch, "broken.zip", {f"a/{i}.png": b"made-up bytes" * 50 for i in range(20)})
+    raw = bytearray(open(path, "rb").read())
+    at = raw.index(b"a/19.png") + 12
+    raw[at:at + 8] = b"\xff" * 8  # deliberately corrupted for the test
+    open(path, "wb").write(raw)
+    with pytest.raises(Exception):
+        archives.unpack_archives(spark, path, os.path.join(scratch, "out"), members_per_task=5)
+    assert tree(os.path.join(scratch, "out")) == {}
+
+
 def test_member_listing_has_no_content_and_skips_directories(spark, zips):
     folder, first, _ = zips
     members = archives.list_archive_members(spark, first)
