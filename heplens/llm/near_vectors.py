@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ TARGET_RECALL = 0.999
 CELL_ROWS = 1000
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 1024
+# Distances to all cells are computed for as many sampled vectors at once as keep within so many numbers.
+GRID_NUMBERS = 1 << 22
 
 
 def fit_codebook(rows: np.ndarray, size: int, rounds: int = 10) -> np.ndarray:
@@ -50,15 +53,41 @@ class MultiIndex:
     halves: tuple[np.ndarray, np.ndarray]
     visits: int = 1
 
-    def cell_order(self, rows: np.ndarray) -> np.ndarray:
-        """All cells from the nearest to the farthest, by the sum of the halves' distances.
+    def half_distances(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances of the rows' halves to the centroids of either codebook."""
+        middle = self.halves[0].shape[1]
+        return distances(rows[:, :middle], self.halves[0]), distances(rows[:, middle:], self.halves[1])
+
+    def home(self, rows: np.ndarray) -> np.ndarray:
+        """The nearest cell of each row, which it is indexed in."""
+        left, right = self.half_distances(rows)
+        return left.argmin(1) * right.shape[1] + right.argmin(1)
 
-        The first cell is the vector's own.
+    def nearest(self, rows: np.ndarray, reach: float) -> list[list[int]]:
+        """The cells that each row visits, its own first: a walk over the two sorted lists of half distances.
+
+        The walk takes the cells in the order of their distances and ends after ``visits`` of them.  It leaves out
+        those that hold nothing within the distance ``reach``: to get there, a vector would have to cross the planes
+        halfway between its own centroids and the cell's.
         """
-        middle = self.halves[0].shape[1]
-        left = distances(rows[:, :middle], self.halves[0])
-        right = distances(rows[:, middle:], self.halves[1])
-        return np.argsort((left[:, :, None] + right[:, None, :]).reshape(len(rows), -1), axis=1, kind="stable")
+        found = []
+        gaps = [np.sqrt(np.maximum(distances(half, half), 1e-12)) for half in self.halves]
+        for both in zip(*self.half_distances(rows)):
+            order = [np.argsort(d, kind="stable") for d in both]
+            (left, right) = (d[o].tolist() for d, o in zip(both, order))
+            cross = [(((d - d[o[0]]) / (2 * gap[o[0]]))[o] ** 2).tolist() for d, o, gap in zip(both, order, gaps)]
+            cells, taken, heap = [], 0, [(left[0] + right[0], 0, 0)]
+            while heap and taken < self.visits:
+                _, i, j = heappop(heap)
+                taken += 1
+                if cross[0][i] + cross[1][j] <= reach ** 2 or taken == 1:
+                    cells.append(int(order[0][i]) * len(right) + int(order[1][j]))
+                if j + 1 < len(right):
+                    heappush(heap, (left[i] + right[j + 1], i, j + 1))
+                if j == 0 and i + 1 < len(left):
+                    heappush(heap, (left[i + 1] + right[0], i + 1, 0))
+            found.append(cells)
+        return found
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -84,18 +113,21 @@ def invented_visits(index: MultiIndex, rows: np.ndarray, towards: np.ndarray, si
     """Cells to visit from unit vectors for neighbours just at the threshold, in the directions of ``towards``."""
     away = _unit(towards - (towards * rows).sum(1, keepdims=True) * rows)
     neighbours = similarity * rows + math.sqrt(1 - similarity ** 2) * away
-    cells = np.concatenate([index.cell_order(neighbours[i:i + QUERY_ROWS])[:, 0]
-                            for i in range(0, len(rows), QUERY_ROWS)])
-    return int(np.quantile(cell_ranks(index, rows, np.arange(len(rows)), cells), TARGET_RECALL, method="higher")) + 1
+    ranks = cell_ranks(index, rows, np.arange(len(rows)), index.home(neighbours))
+    return int(np.quantile(ranks, TARGET_RECALL, method="higher")) + 1
 
 
 def cell_ranks(index: MultiIndex, rows: np.ndarray, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """How many cells are nearer to row ``queries[i]`` than ``cells[i]``; ``queries`` ascend."""
     ranks = np.empty(len(queries), np.int64)
-    for start in range(0, len(rows), QUERY_ROWS):
-        place = np.argsort(index.cell_order(rows[start:start + QUERY_ROWS]), axis=1)
-        a, b = np.searchsorted(queries, [start, start + QUERY_ROWS])
-        ranks[a:b] = place[queries[a:b] - start, cells[a:b]]
+    step = max(1, GRID_NUMBERS // math.prod(map(len, index.halves)))
+    for start in range(0, len(rows), step):
+        left, right = index.half_distances(rows[start:start + step])
+        grid = (left[:, :, None] + right[:, None, :]).reshape(len(left), -1)
+        a, b = np.searchsorted(queries, [start, start + step])
+        asked = grid[queries[a:b] - start, cells[a:b]]
+        grid.sort(axis=1)
+        ranks[a:b] = [np.searchsorted(grid[q], value) for q, value in zip(queries[a:b] - start, asked)]
     return ranks
 
 
@@ -136,7 +168,7 @@ def _neighbour_task(batches: Iterable[pa.RecordBatch], indexes: dict[int, MultiI
                 if (size, label) not in asked:
                     continue
                 own = np.flatnonzero(labels == label)
-                cells = np.concatenate([index.cell_order(rows[own[i:i + QUERY_ROWS]].astype(float))[:, 0]
+                cells = np.concatenate([index.home(rows[own[i:i + QUERY_ROWS]].astype(float))
                                         for i in range(0, len(own), QUERY_ROWS)])
                 own, cells = own[np.argsort(cells, kind="stable")], np.sort(cells)
                 first = np.flatnonzero(np.diff(cells, prepend=-1))
@@ -188,8 +220,10 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1).astype(float)
 
 
-def _place_task(batches: Iterable[pa.RecordBatch], indexes: dict[int, MultiIndex]) -> Iterator[pa.RecordBatch]:
-    """Cells of each vector; one without an index for its dimension goes to cell 0."""
+def _place_task(batches: Iterable[pa.RecordBatch], indexes: dict[int, MultiIndex],
+                similarity: float) -> Iterator[pa.RecordBatch]:
+    """Cells that each vector visits, its own first; one without an index for its dimension goes to cell 0."""
+    reach = math.sqrt(2 - 2 * similarity) + 1e-6  # of unit vectors with that cosine
     for batch in batches:
         vectors = [np.array(v, np.float32) for v in batch["vector"].to_pylist()]
         visits: list = [[0]] * len(vectors)
@@ -197,8 +231,7 @@ def _place_task(batches: Iterable[pa.RecordBatch], indexes: dict[int, MultiIndex
             own = [i for i, v in enumerate(vectors) if len(v) == size]
             for a in range(0, len(own), QUERY_ROWS):
                 rows = np.stack([vectors[i] for i in own[a:a + QUERY_ROWS]]).astype(float)
-                order = index.cell_order(rows / np.linalg.norm(rows, axis=1, keepdims=True))[:, :index.visits]
-                for i, cells in zip(own[a:a + QUERY_ROWS], order):
+                for i, cells in zip(own[a:a + QUERY_ROWS], index.nearest(_unit(rows), reach)):
                     visits[i] = cells
         yield pa.RecordBatch.from_arrays(
             [batch["class"], batch["label"], batch["copies"], pa.array([v.tobytes() for v in vectors], pa.binary()),
@@ -219,21 +252,38 @@ def star_links(linked: np.ndarray, queries: np.ndarray, members: np.ndarray) ->
     return np.stack([np.concatenate([queries, members]), np.concatenate([low, least])], 1)
 
 
+def _one_sided(linked: np.ndarray, copies: np.ndarray, homes: np.ndarray, visits: pa.Array) -> np.ndarray:
+    """For each member, its links with visitors whose own cells (``homes``) it does not visit."""
+    member, visited = pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()
+    count = np.zeros(linked.shape[1], np.int64)
+    for home in np.unique(homes):
+        own = homes == home
+        links = copies[own] @ linked[own]
+        links[member[visited == home]] = 0
+        count += links
+    return count
+
+
 def _compare_cell(queries: pa.Table, members: pa.Table, similarity: float) -> pa.Table:
-    """Exact cosines of a cell's visitors and members: link counts and the links' groups."""
+    """Exact cosines of a cell's visitors and members: link counts and the links' groups.
+
+    A link counts for the visitor here.  It counts for the member where that visits the other's cell, or else here too.
+    """
     found = []
     if queries.num_rows and members.num_rows:
         ids, copies, index = members["class"].to_numpy(), members["copies"].to_numpy(), _matrix(members["vector"])
-        norms = np.linalg.norm(index, axis=1)
+        norms, visits = np.linalg.norm(index, axis=1), members["visits"].combine_chunks()
         for start in range(0, queries.num_rows, QUERY_ROWS):
             part = queries.slice(start, QUERY_ROWS)
             own, rows = part["class"].to_numpy(), _matrix(part["vector"])
             linked = rows @ index.T / (np.linalg.norm(rows, axis=1)[:, None] * norms) >= similarity
             linked &= own[:, None] != ids
             count = linked @ copies
-            some = count > 0
+            back = _one_sided(linked, part["copies"].to_numpy(), part["home"].to_numpy(), visits)
+            some, missed = count > 0, back > 0
             stars = star_links(linked, own, ids)
             found.append(np.concatenate([np.stack([own[some], own[some], count[some]], 1),
+                                         np.stack([ids[missed], ids[missed], back[missed]], 1),
                                          np.pad(stars, ((0, 0), (0, 1)))]))
     a, b, n = np.concatenate([*found, np.zeros((0, 3), np.int64)]).T
     return pa.table([pa.array(a), pa.array(b), pa.array(n)], ["a", "b", "links"])
@@ -249,7 +299,8 @@ def find_near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str
     Equal vectors of a label form a class that is compared once.  Codebooks on
     vector halves make a grid of cells; every class is indexed in its own cell
     and compared exactly with the members of the nearest cells, as many as the
-    target recall takes for the true neighbours of a sample.  A cell with very many members is compared in pairs
+    target recall takes for the true neighbours of a sample.  Every link found
+    counts at both ends.  A cell with very many members is compared in pairs
     of blocks.  Counts and groups leave a task, never all pairs.
 
     Null labels, and vectors that are null, zero or hold null or non-finite
@@ -270,13 +321,13 @@ def find_near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str
     indexes = fit_indexes(classes, similarity)
 
     def place(batches):
-        return _place_task(batches, indexes)
+        return _place_task(batches, indexes, similarity)
 
     placed = stage_table(classes.select("class", "label", "copies", "vector").mapInArrow(
         place, "class bigint, label string, copies bigint, vector binary, visits array<int>"), "cells")
     cell = ["label", "size", "cell"]
-    placed = placed.withColumn("size", F.length("vector"))
-    members = placed.withColumn("cell", F.col("visits")[0]).drop("visits")
+    placed = placed.withColumns({"size": F.length("vector"), "home": F.col("visits")[0]})
+    members = placed.withColumn("cell", F.col("home"))
     blocks = members.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     block, every = F.pmod(F.xxhash64("class"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     queries = placed.withColumn("cell", F.explode("visits")).drop("visits")
@@ -284,12 +335,14 @@ def find_near_vectors(vectors: DataFrame, similarity: float = 0.93, id_col: str
     members = members.join(blocks, cell).withColumn("member", block).withColumn("visitor", every)
     group = [*cell, "visitor", "member"]
     columns = [F.col(name).alias(name) for name in (*group, "class", "copies", "vector")]  # apart in either use
+    home, visits = F.col("home").alias("home"), F.col("visits").alias("visits")
 
     def compare(visitors, inside):
         return _compare_cell(visitors, inside, similarity)
 
-    found = stage_table(queries.select(columns).groupBy(*group).cogroup(members.select(columns).groupBy(*group))
-                        .applyInArrow(compare, "a bigint, b bigint, links bigint"), "vector-links")
+    found = stage_table(queries.select(*columns, home).groupBy(*group).cogroup(
+        members.select(*columns, visits).groupBy(*group))
+        .applyInArrow(compare, "a bigint, b bigint, links bigint"), "vector-links")
     counts = found.groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
     per_class = (classes.select("label", "hash1", "hash2", "class", "copies").join(counts, "class", "left")
                  .join(connected_components(found.select("a", "b")).withColumnRenamed("node", "class"), "class", "left"))

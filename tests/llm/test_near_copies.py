@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from heplens.llm import near_copies, near_vectors
@@ -115,7 +117,26 @@ def test_near_vectors_of_low_rank_in_many_cells(spark, monkeypatch):
     matrix = matrix.astype(np.float32)
     rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(matrix)],
                                  "vec_id bigint, embedding array<float>, label int")
-    found = sum(r.n_links for r in find_near_vectors(rows).select("n_links").collect())
+    got = find_near_vectors(rows).collect()
+    found = sum(r.n_links for r in got)
+    # A link found from one end only counts at both: members of a group have links, and all links come in pairs.
+    size = Counter(r.component_id for r in got)
+    assert all((r.n_links > 0) == (size[r.component_id] > 1) for r in got) and found % 2 == 0
     matrix = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
     links = (matrix @ matrix.T >= 0.93).sum() - len(matrix)
     assert links > 1000 and 0.99 * links <= found <= links
+
+
+def test_cells_are_visited_in_order_and_none_within_reach_is_left_out():
+    rng = np.random.default_rng(6)
+    rows = near_vectors._unit(rng.standard_normal((400, 6)))
+    index = near_vectors.fit_index(rows, 5, 0.93)
+    index.visits = 25
+    left, right = index.half_distances(rows)
+    grid = (left[:, :, None] + right[:, None, :]).reshape(len(rows), -1)
+    everywhere = index.nearest(rows, np.inf)
+    assert all((np.diff(grid[i, cells]) >= 0).all() and sorted(cells) == list(range(25))
+               for i, cells in enumerate(everywhere))
+    home, pruned = index.home(rows), index.nearest(rows, np.sqrt(2 - 2 * 0.93))
+    assert [cells[0] for cells in pruned] == home.tolist() and sum(map(len, pruned)) < 0.8 * 25 * len(rows)
+    assert all(home[b] in pruned[a] for a, b in zip(*np.nonzero(rows @ rows.T >= 0.93)))
