@@ -148,7 +148,8 @@ def language_of(text: Column, model: KernelClassifier) -> Column:
         found = [_predict(sent.value, chunk)[0] for chunk in text_chunks([batch], **CHUNK)]
         return pa.concat_arrays([*found, pa.array([], pa.string())])
 
-    return predict(text.cast("binary"))
+    # Without this, a filter on the language would run the function once more for the column.
+    return predict.asNondeterministic()(text.cast("binary"))
 
 
 def identify_language(docs: DataFrame, model: KernelClassifier, id_col: str = "doc_id",

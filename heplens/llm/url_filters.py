@@ -38,7 +38,7 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     """Turn dated list changes into intervals: (entry, category, valid_from, valid_to).
 
     ``events`` has entry, category, action (``add`` or ``remove``) and
-    dated_at.  An entry holds from an addition up to its next change in the
+    dated_at.  An entry holds from an addition up to its next removal from the
     same category, or without end.  Of changes at one time a removal counts
     last.  Changes without entry or date are left out; repeated ones and
     additions to a running interval change nothing.
@@ -47,7 +47,9 @@ def validity_intervals(events: DataFrame) -> DataFrame:
         normal_entry(F.col("entry")).alias("entry"), F.coalesce("category", F.lit("")).alias("category"), "action",
         "dated_at").distinct()
     later = Window.partitionBy("entry", "category").orderBy("dated_at", "action")
-    return (changes.withColumn("valid_to", F.lead("dated_at").over(later))
+    switches = changes.withColumn("_before", F.lag("action").over(later)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("action")))
+    return (switches.withColumn("valid_to", F.lead("dated_at").over(later))
             .where((F.col("action") == "add") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("dated_at"))))
             .select("entry", "category", F.col("dated_at").alias("valid_from"), "valid_to"))
 

@@ -7,11 +7,13 @@ import zlib
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heplens.llm import decontamination, language, packing, quality, sharding, url_filters
+from heplens.llm.text import text_chunks
 from tests.llm.samples import frame, odd_documents, prose
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -143,6 +145,23 @@ def test_captures_see_only_entries_active_at_their_time(spark):
     assert not any(r.blocked for r in url_filters.filter_captures(captures, events.where("false")).collect())
 
 
+def test_repeated_additions_leave_the_first_date(spark):
+    days = [(1, "add"), (10, "add"), (20, "remove"), (20, "add"), (21, "remove"), (25, "add")]
+    events = spark.createDataFrame([("a.example", None, action, datetime(2025, 1, d)) for d, action in days],
+                                   "entry string, category string, action string, dated_at timestamp")
+    captures = spark.createDataFrame([(d, "http://a.example/x", datetime(2025, 1, d)) for d in (12, 20, 26)],
+                                     "page_id bigint, url string, fetched_at timestamp")
+    got = {r.page_id: r.listed_at for r in url_filters.filter_captures(captures, events).collect()}
+    assert got == {12: datetime(2025, 1, 1), 20: None, 26: datetime(2025, 1, 25)}
+
+
+def test_many_short_texts_come_in_bounded_chunks(spark):
+    batch = pa.RecordBatch.from_arrays([pa.array([None, b"", b"x"] * 20_000, pa.binary())], ["text"])
+    for chunk in text_chunks([batch, batch], **language.CHUNK):
+        assert 0 < len(chunk.bounds) - 1 <= language.CHUNK["max_rows"]
+    assert sum(len(c.bounds) - 1 for c in text_chunks([batch, batch], max_rows=1000)) == 120_000
+
+
 def test_listed_pages_keep_the_case_of_their_path(spark):
     events = spark.sql("select 'Host.Example/Some/Page' as entry, 'spam' as category, 'add' as action, "
                        "timestamp'2025-01-01' as dated_at union all select 'BAD.example', 'ads', 'add', timestamp'2025-01-01'")

@@ -23,6 +23,8 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch):
         out = f"{scratch}/{name.replace(' ', '-')}"
         result = stage(spark, docs, scratch)
         assert result.columns == docs.columns
+        if not kept:
+            assert {r.lang for r in result.collect()} == {"aa"}
         result.write.parquet(out)
         docs = spark.read.parquet(out)
         kept.append({r.doc_id: r.text for r in docs.collect()})
@@ -48,3 +50,12 @@ def test_documents_without_any_language_label_stay(spark, scratch):
                                  "doc_id bigint, text string, lang string")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()}
     assert kept == {d for d, _ in odd_documents()} - {12, 13, 14, 16, 17, 18} | {50, 51}
+
+
+def test_clashing_names_blank_rests_and_repeated_ids(spark, scratch):
+    one, two = prose(95, 40), prose(96, 40)
+    rows = [(1, one), (2, two), (3, one + "\n" + two), (4, "\u2003\n"), (5, prose(97, 30)), (5, prose(98, 30))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'clash' AS New_Text", "'x' AS found")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, scratch).collect()}
+    assert kept.keys() == {1, 2, 4, 5}  # nothing but the line break is left of 3
+    assert {corpus_pipeline.tracked(docs.repartition(n)).where("doc_id = 5").first().text for n in (1, 2, 7)} == {kept[5]}
