@@ -35,27 +35,41 @@ def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
             .agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
 
 
-def near_pairs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All ordered pairs of positions in a sorted word list whose words are exactly one edit apart.
+def _letters(words: list[str], width: int) -> np.ndarray:
+    """The words as rows of code points, with a blank before and at least three behind each."""
+    rows = np.zeros((len(words), width + 4), np.uint32)
+    given = np.array(words)
+    rows[:, 1:1 + given.itemsize // 4] = given.view(np.uint32).reshape(len(words), -1)
+    return rows
 
-    The list is scanned like a tree.  For the first letters of a word, one row of the edit matrix is kept for
-    every word of the list that may still match, and only the three cells around the diagonal.  The next word takes
-    over the rows of the letters it shares with this one.  Where nothing but the word itself is left within one
-    edit, all words that share these letters are skipped.
+
+def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many first letters each row of ``a`` shares with ``b``; all columns if they are equal."""
+    differs = a[:, 1:] != b[..., 1:]
+    return np.where(differs.any(1), differs.argmax(1), differs.shape[1])
+
+
+def near_pairs(words: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (i, j) of all ``words[i]`` and ``others[j]`` that are exactly one edit apart.
+
+    ``words`` are sorted and distinct, and are all among the ``others``.  They are scanned like a tree.  For the first
+    letters of a word, one row of the edit matrix is kept for each of the others that may still match, and only the
+    three cells around the diagonal.  The next word takes over the rows of the letters it shares with this one.  Where
+    nothing but the word itself is left within one edit, all words that share these letters are skipped.
     """
-    size = np.array([len(w) for w in words])
-    letters = np.zeros((len(words), size.max() + 4), np.uint32)
-    letters[:, 1:-3] = np.array(words).view(np.uint32).reshape(len(words), -1)
-    common = np.concatenate([[0], (letters[1:, 1:] != letters[:-1, 1:]).argmax(1)]).tolist()
-    start = common[0] = min(common[1:])
+    size, other_size = np.array([*map(len, words)]), np.array([*map(len, others)])
+    width = int(other_size.max())
+    letters, other_letters = _letters(words, width), _letters(others, width)
+    start = min(int(_shared(other_letters, letters[0]).min()), len(words[0]))
+    common = [start, *_shared(letters[1:], letters[:-1]).tolist()]
     # Cells: the first letters of the scanned word against one less, as many, and one more of the other words.
-    rows = {start: (np.arange(len(words)), np.tile(np.uint8([1 if start else FAR, 0, 1]), (len(words), 1)))}
-    found, i = [], 0
+    rows = {start: (np.arange(len(others)), np.tile(np.uint8([1 if start else FAR, 0, 1]), (len(others), 1)))}
+    found, i = [np.zeros((2, 0), np.int64)], 0
     while i < len(words):
         depth = common[i]
         while depth < size[i]:
-            others, before = rows[depth]
-            now = before + (letters[others, depth:depth + 3] != letters[i, depth + 1])
+            active, before = rows[depth]
+            now = before + (other_letters[active, depth:depth + 3] != letters[i, depth + 1])
             np.minimum(now[:, :2], before[:, 1:] + 1, out=now[:, :2])
             np.minimum(now[:, 1], now[:, 0] + 1, out=now[:, 1])
             np.minimum(now[:, 2], now[:, 1] + 1, out=now[:, 2])
@@ -63,35 +77,38 @@ def near_pairs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             depth += 1
             if len(close) < 2:
                 break
-            rows[depth] = others[close], now[close]
+            rows[depth] = active[close], now[close]
         else:
-            others, last = rows[depth]
-            longer = size[others] - size[i] + 1
+            active, last = rows[depth]
+            longer = other_size[active] - size[i] + 1
             fits = np.flatnonzero((longer >= 0) & (longer <= 2))
-            near = others[fits[last[fits, longer[fits]] == 1]]
-            found.append((np.full(len(near), i), near))
+            near = active[fits[last[fits, longer[fits]] == 1]]
+            found.append(np.stack([np.full(len(near), i), near]))
             depth += 1
         i += 1
         while i < len(words) and common[i] >= depth:
             i += 1
-    pairs = [np.concatenate([*side, np.zeros(0, np.int64)]) for side in ([a for a, _ in found], [b for _, b in found])]
-    return pairs[0], pairs[1]
+    first, second = np.concatenate(found, axis=1)
+    return first, second
 
 
 def _compare_groups(table: pa.Table) -> pa.Table:
-    """Near words within each group of a bucket: (word, near, near_n)."""
-    table = table.sort_by([("group", "ascending"), ("scanned", "ascending")])
+    """Near words within each group of a bucket: (word, near, near_n).
+
+    A group's pairs have one of its shorter words at least, so only these are scanned.
+    """
+    table = table.sort_by([("group", "ascending"), ("longer", "ascending"), ("scanned", "ascending")])
     group, scanned = table["group"].to_numpy(), table["scanned"].to_pylist()
+    shorter = ~table["longer"].to_numpy()
     edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        if b - a > 1:
-            first, second = near_pairs(scanned[a:b])
-            left.append(first + a)
-            right.append(second + a)
-    near = pa.array(np.concatenate(right))
-    return pa.table([table["word"].take(pa.array(np.concatenate(left))), table["word"].take(near), table["n"].take(near)],
-                    ["word", "near", "near_n"])
+    scans = np.add.reduceat(shorter, edges[:-1], dtype=np.int64) if len(group) else []
+    found = [np.zeros((2, 0), np.int64)]
+    for a, b, n in zip(edges[:-1].tolist(), edges[1:].tolist(), scans):
+        if n and b - a > 1:
+            pairs = np.stack(near_pairs(scanned[a:a + n], scanned[a:b])) + a
+            found += [pairs, pairs[::-1, pairs[1] >= a + n]]
+    word, near = map(pa.array, np.concatenate(found, axis=1))
+    return pa.table([table["word"].take(word), table["word"].take(near), table["n"].take(near)], ["word", "near", "near_n"])
 
 
 def _narrowed(words: DataFrame) -> DataFrame:
@@ -126,7 +143,8 @@ def near_words(words: DataFrame) -> DataFrame:
         if total[1]:
             large = sizes.where((F.col("count") > GROUP_WORDS) & (F.col("open") > 1)).select("group")
             left, cut = cut.join(large, "group", "left_semi"), cut.join(large, "group", "left_anti")
-        ready.append(cut.select("group", "word", "n", F.when(F.col("last") > F.col("first"), F.reverse("word"))
+        longer = (F.length("word") > F.col("short")).alias("longer")
+        ready.append(cut.select("group", "word", "n", longer, F.when(F.col("last") > F.col("first"), F.reverse("word"))
                                 .otherwise(F.col("word")).alias("scanned")))
     together = ready[0]
     for more in ready[1:]:

@@ -38,7 +38,7 @@ def expected(texts: list[str | None]) -> set[tuple]:
 @given(st.sets(st.text("abé", min_size=1, max_size=6), min_size=2, max_size=40))
 def test_scan_finds_every_pair_one_edit_apart(words):
     words = sorted(words)
-    first, second = spellings.near_pairs(words)
+    first, second = spellings.near_pairs(words, words)
     assert sorted(zip(first.tolist(), second.tolist())) == [
         (i, j) for i, a in enumerate(words) for j, b in enumerate(words) if one_edit(a, b)]
 
