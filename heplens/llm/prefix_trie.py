@@ -223,7 +223,8 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     spark = turns.sparkSession
     ship_package(spark)
     paths = stage_table(conversation_paths(turns, conversations), "paths")
-    skeleton = fit_skeleton(paths, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    skeleton = fit_skeleton(paths, ranges)
     sent = spark.sparkContext.broadcast(skeleton)
 
     @F.arrow_udf("int")
@@ -243,7 +244,7 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
         walk.leave()
         yield walk.take()
 
-    dealt = paths.withColumn("range", range_of("path", "conv_id")).repartition("range")
+    dealt = paths.withColumn("range", range_of("path", "conv_id")).repartition(ranges, "range")
     parts = stage_table(dealt.sortWithinPartitions("range", "path", "conv_id").mapInArrow(finish_nodes, PARTS), "nodes")
     joints = _joint_rows(parts, skeleton)
     ends = parts.where("ends is not null").select("joint", "first_end", "ends").repartition("joint").sortWithinPartitions(
