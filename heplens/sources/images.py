@@ -55,6 +55,16 @@ def distinct_files(blobs: DataFrame) -> DataFrame:
         blobs.join(repeated, "path", "left_semi").dropDuplicates(["path"]))
 
 
+def spread_files(files: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Deal the compressed files to all cores where the listing lies in fewer files than there are cores.
+
+    Decoding takes much longer than moving the small compressed images, and a single Parquet file may hold them all in
+    one row group, which one task reads.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "path") if 0 < len(blobs.inputFiles()) < cores else files
+
+
 def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
                    channels: dict[str, int] | None = None, side: int = IMAGE_SIDE) -> DataFrame:
     """One row per distinct path with its dataset, split, class and sample flag.
@@ -67,7 +77,7 @@ def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
     """
     channels = channels or DEFAULT_CHANNELS
     pattern = "(?s)^" + re.escape(root) + "([^/]+)/(.*)$"
-    files = distinct_files(blobs)
+    files = spread_files(distinct_files(blobs), blobs)
     dataset = F.regexp_extract("path", pattern, 1)
     rest = F.regexp_extract("path", pattern, 2)
     parts = F.split(F.col("rest"), "/", -1)
