@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heplens.operators import metrics
-from heplens.sources.tables import read_table
+from heplens.operators import metrics, sketches
+from heplens.sources.tables import read_table, stage_table
 
 # Scored rows: highest attempt per pass and split, exact repeats once, finite logits.
 SCORED_ROWS_SQL = """
@@ -219,3 +219,8 @@ def approx_logit_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct samples scored per run, with exact row counts."""
     return metrics.approx_distinct_samples(_logits(spark, data_dir))
+
+
+def rolling_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC pooled over five epochs, from stored summaries of each pass."""
+    return sketches.rolling_auc(stage_table(sketches.summarize_passes(_scored(spark, data_dir)), "pass-summaries"))

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from heplens.operators import metrics
-from heplens.plans.stream_jobs import open_stream
+from heplens.plans import run_jobs
+from heplens.plans.stream_jobs import PLATEAU_WATCH_SQL, open_stream
 from heplens.sources.runs import clean_step_losses
 from heplens.sources.tables import read_table
-from heplens.streaming import jobs
+from heplens.streaming import jobs, plateaus
+from tests.compare import assert_same
 
 
 def split_into_files(data_dir, table, out_dir, parts, seed, start=0):
@@ -86,3 +88,22 @@ def test_stream_jobs_end_equal_to_reference_sql(spark, sf001, name, key):
     from tests.compare import assert_same
     job = getattr(stream_jobs, name + "_job")
     assert assert_same(job(spark, sf001), getattr(stream_jobs, name.upper() + "_SQL"), sf001, key) > 0
+
+
+def test_plateau_watch_corrects_late_and_repeated_epochs_and_restarts(spark, sf0001, scratch):
+    src, configs = f"{scratch}/in", run_jobs.configs(spark, sf0001)
+
+    def watch():
+        return plateaus.plateau_watch(open_stream(spark, src, "epoch_log", pattern="*.parquet"), configs,
+                                      f"{scratch}/watch", f"{scratch}/ckpt")
+
+    split_into_files(sf0001, "epoch_log", src, 3, 5)
+    assert assert_same(watch(), PLATEAU_WATCH_SQL, sf0001, ["run_name", "stage"]) > 0
+    split_into_files(sf0001, "epoch_log", src, 1, 6, start=10)  # every record comes again after a restart
+    assert assert_same(watch(), PLATEAU_WATCH_SQL, sf0001, ["run_name", "stage"]) > 0
+
+
+def test_plateau_rule_names_the_epochs_of_reductions():
+    history = list(enumerate([0.5, None, 0.5, 0.4, 0.5, 0.6, 0.6, 0.6, 0.6, 0.6]))
+    assert plateaus.judge(history, 1e-3, 1e-3) == (0.6, 5, 0, [4, 9], 2.5e-4)
+    assert plateaus.judge([(0, None)], 1e-3, 1e-3) == (float("-inf"), None, 1, [], 1e-3)
