@@ -24,15 +24,6 @@ def list_rows(arr: pa.Array, dtype=np.float32) -> list[np.ndarray | None]:
     return [values[offsets[i]:offsets[i + 1]] if valid[i] else None for i in range(len(arr))]
 
 
-def binary_rows(arr: pa.Array) -> list[bytes | None]:
-    """Per-row bytes of a binary column."""
-    return arr.to_pylist()
-
-
-def int_rows(arr: pa.Array) -> np.ndarray:
-    return arr.to_numpy(zero_copy_only=False)
-
-
 def to_list_array(rows: Iterable[np.ndarray | None], value_type=pa.float32()) -> pa.Array:
     """Build a list column from per-row arrays (None becomes a null row)."""
     rows = list(rows)

@@ -45,11 +45,6 @@ def micros(ts) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, t)
 
 
-def seconds_between(start, end) -> Column:
-    """``end - start`` in seconds as a double, exact to the microsecond."""
-    return (micros(end) - micros(start)).cast("double") / F.lit(1e6)
-
-
 def scale_pixels(col) -> Column:
     """uint8 pixel values to [0, 1]: ``v / 255`` as float, element by element."""
     c = F.col(col) if isinstance(col, str) else col
