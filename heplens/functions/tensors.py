@@ -126,3 +126,14 @@ def max_pool(x: np.ndarray, kernel: int = 3, stride: int = 2, padding: int = 1)
 def channel_means(x: np.ndarray) -> np.ndarray:
     """Mean of each channel over all pixels, in float64."""
     return x.reshape(x.shape[0], -1).mean(axis=1, dtype=np.float64)
+
+
+def log_scale(x: np.ndarray) -> np.ndarray:
+    """Values in [0, 1] on a logarithmic scale, 0 and 1 staying: ``ln(1 + 255 v) / ln 256``; lifts faint pixels."""
+    return (np.log1p(255.0 * x.astype(np.float64)) / np.log(256.0)).astype(np.float32)
+
+
+def unit_peak(x: np.ndarray) -> np.ndarray:
+    """The tensor divided by its greatest value; one of zeros stays as it is."""
+    peak = x.max(initial=0)
+    return x / peak if peak > 0 else x

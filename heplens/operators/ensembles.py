@@ -1,12 +1,13 @@
-"""What all runs of a dataset say together: doubtful labels, ensembles, and which runs are really worse."""
+"""What all runs of a dataset say together: doubtful labels, ensembles, and how far their results can be trusted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heplens.functions.columns import bce_with_logits
+from heplens.functions.columns import bce_with_logits, uniform_draw
 from heplens.operators import metrics
+from heplens.operators.models import dataset_folder
 from heplens.operators.ranking import running_totals, with_value_buckets
 from heplens.operators.runs import EPOCH_KEY, is_committed, state_frontier
 from heplens.sources.tables import stage_table
@@ -29,6 +30,13 @@ def latest_committed_rows(logit_rows: DataFrame, run_state: DataFrame, configs:
     return metrics.bce_loss_per_row(rows).join(datasets, "run_name")
 
 
+def committed_test_rows(logit_rows: DataFrame, run_state: DataFrame, configs: DataFrame) -> DataFrame:
+    """Each configured run's scored test rows of all its committed passes, with the run's dataset."""
+    tested = metrics.bce_loss_per_row(metrics.scored_rows(logit_rows.filter(F.col("split") == "Test")))
+    return (tested.join(state_frontier(run_state), "run_name").filter(is_committed()).drop("_frontier")
+            .join(configs.filter(F.col("stage") == 1).select("run_name", "dataset"), "run_name"))
+
+
 def suspect_labels(rows: DataFrame) -> DataFrame:
     """Per sample, how many runs predict the class it is not labelled with."""
     wrong = ((F.col("logit") > 0) != (F.col("label") == 1)).cast("bigint")
@@ -100,3 +108,56 @@ def leader_significance(rows: DataFrame) -> DataFrame:
         "dataset", "run_name", "leader", F.coalesce("n_pos", F.lit(0)).alias("n_pos"),
         F.coalesce("n_neg", F.lit(0)).alias("n_neg"), "auc", "leader_auc", diff.alias("diff"), "std_error",
         (diff / F.nullif("std_error", F.lit(0.0))).alias("z"))
+
+
+def selection_bias(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """How much of each run's best AUC is owed to choosing its best pass on the images that measure it.
+
+    The test samples fall into two halves by a reproducible draw.  The best pass on one half is measured on the other,
+    and the other way round; the mean of both AUCs is free of the choice.  Passes that lack a class in a half are left
+    out.  ``rows`` are those of :func:`committed_test_rows`.
+    """
+    half = F.when(uniform_draw(seed, 1, 0, F.col("sample_id"), "half") < 0.5, "a").otherwise("b")
+    keys = ["run_name", "dataset", "stage", "epoch"]
+    parts = rows.select(*keys, "label", "logit", F.explode(F.array(F.lit("all"), half)).alias("part"))
+    auc = metrics.roc_auc(parts, [*keys, "part"])
+    passes = auc.groupBy(*keys).agg(*[F.max(F.when(F.col("part") == part, F.col("auc"))).alias(part)
+                                      for part in ("all", "a", "b")]).where("a is not null and b is not null")
+
+    def chosen_on(part, measured_on):
+        return F.max_by(measured_on, F.struct(F.col(part), -F.col("stage"), -F.col("epoch")))
+
+    runs = passes.groupBy("run_name", "dataset").agg(
+        F.count("*").alias("candidates"), F.max("all").alias("best_auc"),
+        ((chosen_on("a", "b") + chosen_on("b", "a")) / 2).alias("heldout_auc"))
+    return (runs.withColumn("bias", F.col("best_auc") - F.col("heldout_auc"))
+            .withColumn("rank", F.rank().over(Window.partitionBy("dataset").orderBy(F.desc("heldout_auc")))))
+
+
+def occupancy_bands(occupancy: DataFrame, bands: int = 10) -> DataFrame:
+    """Adds ``band``: which of ``bands`` equal parts of its dataset a sample lies in, from sparse to crowded images.
+
+    ``occupancy`` (dataset, sample_id, occupancy) is read more than once, so it should be a stored table.
+    """
+    ranked = running_totals(with_value_buckets(occupancy.withColumn("_one", F.lit(1)), "occupancy"), ["dataset"],
+                            ["occupancy", "sample_id"], ["_one"])
+    sizes = occupancy.groupBy("dataset").agg(F.count("*").alias("_size"))
+    band = F.floor(F.col("_one_below") * bands / F.col("_size")).cast("int")
+    return ranked.join(sizes, "dataset").select("dataset", "sample_id", "occupancy", band.alias("band"))
+
+
+def error_by_occupancy(rows: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per run and band of image occupancy, how often and how badly the run's test predictions fail.
+
+    ``rows`` are those of :func:`latest_committed_rows`, ``bands`` those of :func:`occupancy_bands`.  Rows whose image
+    is unknown fall into band -1, without an occupancy.
+    """
+    tested = rows.filter(F.col("split") == "Test").withColumn("dataset", dataset_folder())
+    placed = stage_table(
+        tested.join(bands, ["dataset", "sample_id"], "left")
+        .select("run_name", F.coalesce("band", F.lit(-1)).alias("band"), "occupancy", "label", "logit", "loss"), "banded-rows")
+    keys = ["run_name", "band"]
+    wrong = ((F.col("logit") > 0) != (F.col("label") == 1)).cast("int")
+    errors = placed.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("occupancy").alias("mean_occupancy"),
+                                       F.avg(wrong).alias("error_share"), F.avg("loss").alias("mean_loss"))
+    return errors.join(metrics.roc_auc(placed, keys).select(*keys, "auc"), keys)

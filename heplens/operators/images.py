@@ -13,6 +13,9 @@ retried task or a different partitioning produces the same tensors.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -157,42 +160,74 @@ def random_rotate(tensors: DataFrame, degrees: float = 60.0, seed: int = 42, sta
             .withColumn("pixels", udf("pixels", "c", "h", "w", F.col("angle"))))
 
 
-def _preprocess_udf(preset: str):
-    spec = PRESETS[preset]
+@dataclass(frozen=True)
+class UserStep:
+    """A transform of the user's own, run on every image right ``after`` a step of the preset.
 
-    @F.arrow_udf(FLOATS)
+    ``apply`` takes one C x H x W float tensor and returns another, of any size.  ``after`` is ``scale``, ``resize``,
+    ``augment`` or ``pad``, in this order; a step that the preset lacks, or that only training samples take, still
+    marks its place.  Several steps at one place run in the order given.
+    """
+
+    after: str
+    apply: Callable[[np.ndarray], np.ndarray]
+
+
+PLACES = ("scale", "resize", "augment", "pad")
+_TENSOR = T.StructType([T.StructField("c", T.IntegerType()), T.StructField("h", T.IntegerType()),
+                        T.StructField("w", T.IntegerType()), T.StructField("pixels", FLOATS)])
+
+
+def _preprocess_udf(preset: str, steps: Sequence[UserStep]):
+    spec = PRESETS[preset]
+    own = {place: [step.apply for step in steps if step.after == place] for place in PLACES}
+
+    def tensor(data, c, h, train, uh, uv, ur):
+        def then(place, x):
+            for apply in own[place]:
+                x = apply(x)
+            return x
+
+        x = then("scale", K.unstack_channels(data, c, h))
+        if spec["resize"]:
+            x = K.resize_bilinear(x, spec["resize"], spec["resize"])
+        x = then("resize", x)
+        if train:
+            if uh < 0.5:
+                x = K.hflip(x)
+            if uv < 0.5:
+                x = K.vflip(x)
+            x = K.rotate(x, (2.0 * ur - 1.0) * spec["degrees"])
+        x = then("augment", x)
+        if spec["pad"]:
+            x = K.pad(x, *spec["pad"])
+        return then("pad", x)
+
+    # The user's steps may change a tensor's size, so it is returned with them.
+    @F.arrow_udf(_TENSOR if steps else FLOATS)
     def run(raster: pa.Array, channels: pa.Array, height: pa.Array, train: pa.Array,
             u_h: pa.Array, u_v: pa.Array, u_r: pa.Array) -> pa.Array:
-        out = []
-        for data, c, h, t, uh, uv, ur in zip(raster.to_pylist(), channels.to_pylist(), height.to_pylist(),
-                                            train.to_pylist(), u_h.to_pylist(), u_v.to_pylist(),
-                                            u_r.to_pylist()):
-            if data is None:
-                out.append(None)
-                continue
-            x = K.unstack_channels(data, c, h)
-            if spec["resize"]:
-                x = K.resize_bilinear(x, spec["resize"], spec["resize"])
-            if t:
-                if uh < 0.5:
-                    x = K.hflip(x)
-                if uv < 0.5:
-                    x = K.vflip(x)
-                x = K.rotate(x, (2.0 * ur - 1.0) * spec["degrees"])
-            if spec["pad"]:
-                x = K.pad(x, *spec["pad"])
-            out.append(x)
-        return to_list_array(out)
+        columns = (a.to_pylist() for a in (raster, channels, height, train, u_h, u_v, u_r))
+        out = [None if row[0] is None else tensor(*row) for row in zip(*columns)]
+        pixels = to_list_array(out)
+        if not steps:
+            return pixels
+        sizes = [pa.array([None if x is None else x.shape[axis] for x in out], pa.int32()) for axis in range(3)]
+        return pa.StructArray.from_arrays([*sizes, pixels], names=_TENSOR.names)
     return run
 
 
-def preprocess(samples: DataFrame, preset: str, seed: int = 42, stage: int = 1, epoch: int = 0) -> DataFrame:
+def preprocess(samples: DataFrame, preset: str, seed: int = 42, stage: int = 1, epoch: int = 0,
+               steps: Sequence[UserStep] = ()) -> DataFrame:
     """Model-ready tensors of one pass under a preset, in one fused UDF.
 
     Steps: scale and unstack; resize (resize presets); for training samples
     only, horizontal flip, vertical flip and rotation; then padding (pad
     presets).  Equal to applying the separate operators in that order.
+    ``steps`` are the user's own, placed among them (see :class:`UserStep`).
     """
+    if unknown := {step.after for step in steps} - set(PLACES):
+        raise ValueError(f"no such place among the steps: {sorted(unknown)}; known are {PLACES}")
     spec = PRESETS[preset]
     side = spec["resize"]
     h = F.lit(side) if side else F.col("height")
@@ -201,15 +236,17 @@ def preprocess(samples: DataFrame, preset: str, seed: int = 42, stage: int = 1,
         left, right, top, bottom = spec["pad"]
         h, w = h + top + bottom, w + left + right
     prepare_python_udfs(samples.sparkSession)
-    udf = _preprocess_udf(preset)
     train = F.col("split") == "Train"
+    tensor = _preprocess_udf(preset, steps)(
+        F.col("raster"), F.col("channels"), F.col("height"), train, draw(seed, stage, epoch, HFLIP),
+        draw(seed, stage, epoch, VFLIP), draw(seed, stage, epoch, ROTATE))
+    samples = samples.withColumn("preset", F.lit(preset))
+    if steps:
+        return samples.withColumn("_tensor", tensor).select("*", "_tensor.*").drop("_tensor")
     return (samples
-            .withColumn("preset", F.lit(preset))
             .withColumn("c", F.col("channels"))
             .withColumn("h", h.cast("int")).withColumn("w", w.cast("int"))
-            .withColumn("pixels", udf(F.col("raster"), F.col("channels"), F.col("height"), train,
-                                      draw(seed, stage, epoch, HFLIP), draw(seed, stage, epoch, VFLIP),
-                                      draw(seed, stage, epoch, ROTATE))))
+            .withColumn("pixels", tensor))
 
 
 def pass_features(samples: DataFrame, preset: str, passes: list[tuple[int, int]], seed: int = 42) -> DataFrame:
@@ -342,6 +379,14 @@ def channel_statistics(samples: DataFrame) -> DataFrame:
                     (F.col("_nz") / F.col("_npix")).alias("occupancy")))
 
 
+def occupancy(samples: DataFrame) -> DataFrame:
+    """The share of nonzero pixels of each sample, over all channels: (dataset, split, sample_id, occupancy)."""
+    prepare_python_udfs(samples.sparkSession)
+    filled = F.aggregate("_s.nonzero", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return (samples.withColumn("_s", _channel_sums("raster", "channels", "height"))
+            .select("dataset", "split", "sample_id", (filled / (F.col("_s.pixels") * F.col("channels"))).alias("occupancy")))
+
+
 def class_balance(samples: DataFrame) -> DataFrame:
     """Accepted samples and positive share per dataset and split."""
     return (samples.groupBy("dataset", "split")

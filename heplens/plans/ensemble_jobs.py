@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heplens.operators import ensembles
-from heplens.plans import run_jobs
+from heplens.operators import calibration, ensembles, images
+from heplens.plans import image_jobs, run_jobs
 from heplens.plans.metrics_jobs import BCE_LOSS_PER_ROW_SQL
 from heplens.sources.tables import read_table, stage_table
 
@@ -75,6 +76,33 @@ LEFT JOIN n USING (run_name) LEFT JOIN a USING (run_name) LEFT JOIN v USING (run
 WHERE run_name <> leader
 """
 
+SELECTION_BIAS_SQL = f"""
+WITH r AS (
+  SELECT run_name, d.dataset, stage, epoch, label, logit,
+         CAST('0x' || substr(md5('42:1:0:' || sample_id || ':half'), 1, 8) AS BIGINT) / 4294967296 < 0.5 AS first_half
+  FROM ({BCE_LOSS_PER_ROW_SQL}) p
+  JOIN (SELECT run_name, dataset FROM ({run_jobs.PARSE_RUN_CONFIGS_SQL}) WHERE stage = 1) d USING (run_name)
+  JOIN ({run_jobs.COMMITTED_PASS_SQL}) c USING (run_name, stage, epoch)
+  WHERE split = 'Test'),
+parts AS (SELECT *, 'all' AS part FROM r UNION ALL SELECT *, CASE WHEN first_half THEN 'a' ELSE 'b' END FROM r),
+ranked AS (
+  SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY run_name, stage, epoch, part, logit) - 1) / 2 AS r
+  FROM parts WINDOW w AS (PARTITION BY run_name, stage, epoch, part ORDER BY logit)),
+auc AS (
+  SELECT run_name, dataset, stage, epoch, part, count(*) FILTER (label = 1) AS p,
+         (sum(r) FILTER (label = 1) - p * (p + 1) / 2) / nullif(p * (count(*) - p), 0) AS auc
+  FROM ranked GROUP BY run_name, dataset, stage, epoch, part),
+passes AS (
+  SELECT run_name, dataset, stage, epoch, max(auc) FILTER (part = 'all') AS whole, max(auc) FILTER (part = 'a') AS a,
+         max(auc) FILTER (part = 'b') AS b
+  FROM auc GROUP BY run_name, dataset, stage, epoch HAVING a IS NOT NULL AND b IS NOT NULL),
+runs AS (
+  SELECT run_name, dataset, count(*) AS candidates, max(whole) AS best_auc,
+         (first(b ORDER BY a DESC, stage, epoch) + first(a ORDER BY b DESC, stage, epoch)) / 2 AS heldout_auc
+  FROM passes GROUP BY run_name, dataset)
+SELECT *, best_auc - heldout_auc AS bias, rank() OVER (PARTITION BY dataset ORDER BY heldout_auc DESC) AS rank FROM runs
+"""
+
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensembles.latest_committed_rows(read_table(spark, data_dir, "logit_rows"),
@@ -94,3 +122,22 @@ def ensemble_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def leader_significance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs are really worse than the best one of their dataset, and which only by chance."""
     return ensembles.leader_significance(stage_table(_rows(spark, data_dir), "member-rows"))
+
+
+def selection_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each run's best AUC comes from choosing its best epoch on the images that measure it."""
+    rows = ensembles.committed_test_rows(read_table(spark, data_dir, "logit_rows"),
+                                         read_table(spark, data_dir, "run_state"), run_jobs.configs(spark, data_dir))
+    return ensembles.selection_bias(rows)
+
+
+def calibrate_logits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities for the raw test logits of each run's latest committed pass."""
+    return calibration.calibrate_logits(_rows(spark, data_dir).filter(F.col("split") == "Test"))
+
+
+def error_by_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the runs fail on sparse or on crowded images."""
+    tested = image_jobs.accepted(spark, data_dir).filter(F.col("split") == "Test")
+    occupancy = stage_table(images.occupancy(tested).drop("split"), "occupancy", ["dataset"])
+    return ensembles.error_by_occupancy(_rows(spark, data_dir), ensembles.occupancy_bands(occupancy))

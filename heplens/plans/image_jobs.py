@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heplens.functions.tensors import log_scale, unit_peak
 from heplens.operators import batching, images
 from heplens.session import work_path
 from heplens.sources import images as ingest
@@ -152,6 +153,13 @@ def preprocess_preset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def preprocess_user_steps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first preset with two further steps: a logarithmic scale before augmentation, a peak of one at the end."""
+    steps = [images.UserStep("scale", log_scale), images.UserStep("pad", unit_peak)]
+    return (images.preprocess(accepted(spark, data_dir), "pad128_rot60", 42, 1, 0, steps)
+            .select("dataset", "sample_id", "split", "label", "c", "h", "w", "pixels"))
+
+
 def channel_plane_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel table of channel 6 of every sample that has it."""
     return images.channel_plane(_tensors(spark, data_dir), 6)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -98,6 +99,18 @@ def prepare_python_udfs(spark: SparkSession) -> None:
             sc.environment["PYTHONPATH"] = os.pathsep.join([package_parent] + parts)
 
 
+@contextmanager
+def row_batches(spark: SparkSession, rows: int = 8192):
+    """Queries run inside send short rows to Python in larger batches than images."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint directory.
 

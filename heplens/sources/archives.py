@@ -14,6 +14,7 @@ build it:
   whole, so archives far larger than a task's memory work.  Archives must
   sit on a file system that every executor mounts under the same path.
 
+:func:`scan_new_samples` only lists the samples of a folder tree, each scan those added since the last.
 :func:`unpack_archives` writes the members as files instead, for trainers that read a folder tree.
 
 Member paths become ``<out_root>/<top folder>/<rest>``, where an optional
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
 import os
 import posixpath
 import shutil
@@ -40,6 +42,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from heplens.session import local_path, prepare_python_udfs
+from heplens.sources.images import is_sample_path
+from heplens.sources.tables import read_stored, write_table
 
 LISTING_SCHEMA = "path string, archive string, modified timestamp_ntz, n_bytes bigint, content binary"
 _MEMBER_SCHEMA = "archive_path string, archive string, member string, modified timestamp_ntz, n_bytes bigint"
@@ -65,6 +69,54 @@ def scan_image_folder(spark: SparkSession, root: str, archive: str | None = None
         F.col("length").cast("long").alias("n_bytes"), F.col("content"))
 
 
+SCAN_SCHEMA = "path string, dataset string, split string, class_name string, n_bytes bigint, scan int"
+
+
+def _class_folders(root: str):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            folders = [""]
+            for _ in range(3):
+                folders = [posixpath.join(folder, entry.name) for folder in folders
+                           for entry in os.scandir(os.path.join(root, folder)) if entry.is_dir()]
+            yield pd.DataFrame({"folder": folders}, dtype=object)
+    return find
+
+
+def _files_in(root: str, rows: int = 10_000):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for folder in batch["folder"]:
+                with os.scandir(os.path.join(root, folder)) as entries:
+                    while some := list(itertools.islice(entries, rows)):
+                        yield pd.DataFrame([(f"{folder}/{entry.name}", entry.stat().st_size) for entry in some
+                                            if entry.is_file()], columns=["path", "n_bytes"])
+    return find
+
+
+def scan_new_samples(spark: SparkSession, root: str, scans: str, scan: int) -> DataFrame:
+    """The samples below ``root`` that no other scan has listed yet; nothing is decoded.
+
+    Samples lie at ``DATASET/SPLIT/CLASS/NAME.png``, by the path rules of ingestion; empty and broken files count.  The
+    table at ``scans`` remembers what every scan has listed.  Number the scans upwards: one that was interrupted is
+    done again under its number, and one that had finished returns the same files again.  Each class folder is listed by
+    one task, as a stream of names, so ``root`` must be a folder that every executor mounts under the same path.
+    """
+    prepare_python_udfs(spark)
+    folder = local_path(root)
+    folders = spark.range(0, 1, 1, 1).mapInPandas(_class_folders(folder), "folder string")
+    files = folders.repartition(spark.sparkContext.defaultParallelism, "folder").mapInPandas(
+        _files_in(folder), "path string, n_bytes bigint")
+    parts = F.split("path", "/", -1)
+    samples = files.where(is_sample_path(F.slice(parts, 2, F.size(parts)))).select(
+        "path", parts[0].alias("dataset"), parts[1].alias("split"), parts[2].alias("class_name"), "n_bytes",
+        F.lit(scan).alias("scan"))
+    known = read_stored(spark, scans, SCAN_SCHEMA)
+    if known is not None:
+        samples = samples.join(known.where(F.col("scan") != scan).select("path"), "path", "left_anti")
+    return write_table(samples, scans, ["scan"]).where(F.col("scan") == scan)
+
+
 def safe_member_path(name: str, rename: dict[str, str] | None = None) -> str | None:
     """Relative output path of a zip member, or None for directories and escaping names."""
     if not name or name.endswith("/") or name.startswith("/") or "\\" in name:

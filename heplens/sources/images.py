@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,13 @@ def spread_files(files: DataFrame, blobs: DataFrame) -> DataFrame:
     return files.repartition(cores, "path") if 0 < len(blobs.inputFiles()) < cores else files
 
 
+def is_sample_path(parts: Column) -> Column:
+    """Whether a path below its dataset's folder, cut at the slashes, is that of a sample."""
+    split, class_name, name = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
+    return ((F.size(parts) == 3) & split.isin(*SPLITS) & (F.length(class_name) > 0) & ~class_name.startswith(".")
+            & ~name.startswith(".") & F.lower(name).endswith(".png"))
+
+
 def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
                    channels: dict[str, int] | None = None, side: int = IMAGE_SIDE) -> DataFrame:
     """One row per distinct path with its dataset, split, class and sample flag.
@@ -81,18 +88,10 @@ def classify_files(blobs: DataFrame, root: str = DEFAULT_ROOT,
     dataset = F.regexp_extract("path", pattern, 1)
     rest = F.regexp_extract("path", pattern, 2)
     parts = F.split(F.col("rest"), "/", -1)
-    is_sample = (
-        (F.size(parts) == 3)
-        & F.try_element_at(parts, F.lit(1)).isin(*SPLITS)
-        & (F.length(F.try_element_at(parts, F.lit(2))) > 0)
-        & ~F.try_element_at(parts, F.lit(2)).startswith(".")
-        & ~F.try_element_at(parts, F.lit(3)).startswith(".")
-        & F.lower(F.try_element_at(parts, F.lit(3))).endswith(".png")
-    )
     return (files
             .withColumn("dataset", F.when(dataset != "", dataset))
             .withColumn("rest", F.when(F.col("dataset").isNotNull(), rest))
-            .withColumn("is_sample", F.coalesce(is_sample, F.lit(False)))
+            .withColumn("is_sample", F.coalesce(is_sample_path(parts), F.lit(False)))
             .withColumn("split", F.when(F.col("is_sample"), F.try_element_at(parts, F.lit(1))))
             .withColumn("class_name", F.when(F.col("is_sample"), F.try_element_at(parts, F.lit(2))))
             .withColumn("channels", F.when(F.col("is_sample"), _channel_expr(channels)))

@@ -8,6 +8,7 @@ when an input drifts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from heplens.session import work_path
 
@@ -38,6 +39,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table that this library writes, or None before its first commit."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 # Writer options for tables of image rasters or tensors: dictionary pages
 # rarely pay off for unique pixel data and make every later read decode
 # them, while zstd keeps the mostly empty detector images as small as the

@@ -117,3 +117,25 @@ def test_scan_image_folder_matches_extracted_files(spark, zips):
     assert {r["archive"] for r in rows} == {"Tau_Dataset.zip"}
     pngs = archives.scan_image_folder(spark, os.path.join(out, "Tau_Dataset"), glob="*.png").collect()
     assert len(pngs) == 2
+
+
+def test_each_scan_lists_only_new_samples(spark, scratch):
+    def add(*paths):
+        for path in paths:
+            os.makedirs(os.path.dirname(f"{scratch}/tree/{path}"), exist_ok=True)
+            with open(f"{scratch}/tree/{path}", "wb") as file:
+                file.write(b"x" * (len(path) % 3))
+
+    def scan(number):
+        rows = archives.scan_new_samples(spark, f"{scratch}/tree", f"{scratch}/scans", number).collect()
+        assert all(r.scan == number and r.n_bytes == len(r.path) % 3 for r in rows)
+        assert all(r.path.startswith(f"{r.dataset}/{r.split}/{r.class_name}/") for r in rows)
+        return sorted(r.path for r in rows)
+
+    first = ["Tau/Test/0/_b [1].PNG", "Tau/Train/0/a b.png", "Tau/Train/0/é%20.png", "Tau/Train/1/" + "n" * 240 + ".png"]
+    add(*first, "Tau/Train/0/notes.txt", "Tau/Train/.hidden/a.png", "Tau/Other/0/a.png", "Tau/a.png", "Tau/Train/0/x/a.png")
+    assert scan(1) == first
+    assert scan(2) == []
+    add("Tau/Train/0/c.png", "Top/Test/1/a b.png")
+    assert scan(3) == ["Tau/Train/0/c.png", "Top/Test/1/a b.png"]
+    assert scan(3) == ["Tau/Train/0/c.png", "Top/Test/1/a b.png"] and scan(4) == []

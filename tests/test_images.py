@@ -151,6 +151,30 @@ def test_fused_preprocess_equals_separate_steps(dec):
             assert np.array_equal(np.array(f["pixels"], np.float32), np.array(r["pixels"], np.float32))
 
 
+def halve(x):
+    return x[:, ::2, ::2]
+
+
+def test_user_steps_equal_steps_applied_separately(dec):
+    acc = ingest.accepted_samples(dec)
+    plain = {(r.dataset, r.sample_id): r for r in images.preprocess(acc, "pad128_rot20").collect()}
+    rasters = {(r.dataset, r.sample_id): r for r in acc.collect()}
+    steps = [images.UserStep("pad", halve), images.UserStep("pad", K.unit_peak)]
+    rows = images.preprocess(acc, "pad128_rot20", steps=steps).collect()
+    assert len(rows) == len(plain) > 0
+    for r in rows:
+        p = plain[r.dataset, r.sample_id]
+        want = K.unit_peak(halve(np.array(p.pixels, np.float32).reshape(p.c, p.h, p.w)))
+        assert (r.c, r.h, r.w) == want.shape and np.array_equal(np.array(r.pixels, np.float32), want.ravel())
+    for r in images.preprocess(acc, "pad128_rot20", steps=[images.UserStep("scale", K.log_scale)]).where("split = 'Test'").collect():
+        x = K.unstack_channels(rasters[r.dataset, r.sample_id].raster, r.c, SIDE)
+        want = K.pad(np.log(1 + 255 * x) / np.log(256), 2, 1, 2, 1)
+        assert np.allclose(np.array(r.pixels).reshape(want.shape), want)
+    assert np.array_equal(K.unit_peak(np.zeros((2, 2, 2))), np.zeros((2, 2, 2)))
+    with pytest.raises(ValueError):
+        images.preprocess(acc, "pad128_rot20", steps=[images.UserStep("rotate", halve)])
+
+
 def test_channel_statistics_and_means_brute_force(dec):
     acc = ingest.accepted_samples(dec)
     rows = acc.collect()
