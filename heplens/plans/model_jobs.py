@@ -92,6 +92,13 @@ def train_classifier_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                _saved_states(spark, data_dir, cfg))
 
 
+def checkpoint_restore_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every unfinished run, then prove that its last checkpoint gives back the logits it had."""
+    cfg, samples, store = _unfinished(spark, data_dir), image_jobs.accepted(spark, data_dir), work_path(spark, "roundtrip")
+    training.train_runs(spark, samples, cfg, store, _saved_states(spark, data_dir, cfg), keep_logits=True)
+    return training.restored_logits(spark, samples, cfg, store)
+
+
 def resume_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train only the interrupted runs to their end, each from its saved state and checkpoint."""
     cfg = run_jobs.configs(spark, data_dir)
