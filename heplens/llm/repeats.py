@@ -9,8 +9,8 @@ with the repeated spans.  All messages between parts and buckets are
 compressed arrays, and a part sends each anchor and each distinct run once, so
 a passage in a third of all documents makes no bucket large.
 
-Parts and buckets are twice ``spark.sql.shuffle.partitions``; set that so that a
-partition holds some tens of megabytes of text.
+A part is loaded whole by one task, so the number of parts grows with the text:
+they hold ``PART_BYTES`` on average, or less, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from heplens.llm.text import BYTE_VALUES, TextChunk, id_and_text, merge_spans, mix, span_hashes, text_chunks
 
 MESSAGES = "bucket int, part int, data binary"
+PART_BYTES = 32 << 20
 # A bucket's runs are compared shelf by shelf: anchors' ranges within the
 # bucket, as many together as hold about SHELF_BYTES.
 SHELVES = 64
@@ -272,8 +273,10 @@ def remove_repeats(docs: DataFrame, search: Search, finish: Callable, schema: st
     Rows with a null id take no part in the search and stay whole.
     """
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = (id_and_text(docs, id_col, text_col).withColumn("mark", F.xxhash64("id", "text"))
+    texts = id_and_text(docs, id_col, text_col)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+    texts = (texts.withColumn("mark", F.xxhash64("id", "text"))
              .withColumn("part", F.pmod("mark", F.lit(buckets)).cast("int")))
     names = [part.split()[0] for part in schema.split(", ")]
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from heplens.llm import repeats
 from heplens.llm.passages import remove_repeated_passages
 from heplens.llm.suffixes import remove_repeated_bytes, suffix_order
 from tests.llm.samples import frame, odd_documents
@@ -35,6 +36,13 @@ def test_repeated_bytes_match_brute_force(spark):
     assert sorted((*r[:4], bytes(r[4])) for r in got) == want
 
 
+def test_larger_corpora_have_more_parts(spark, monkeypatch):
+    docs = odd_documents()
+    monkeypatch.setattr(repeats, "PART_BYTES", sum(len((t or "").encode()) for _, t in docs) // 40)
+    got = remove_repeated_bytes(frame(spark, docs), 50).collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in got) == kept_bytes([(d, (t or "").encode()) for d, t in docs], 50)
+
+
 def test_whole_characters_stay_valid(spark):
     rows = [(1, "a" + "€" * 30), (2, "bc" + "€" * 30 + "é")]
     got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_bytes(frame(spark, rows), 50, True).collect()}
