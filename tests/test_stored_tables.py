@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from heplens.plans import image_jobs
+from heplens.session import local_path
 from heplens.sources import images, runs
 from heplens.sources.tables import SCHEMAS, read_table, write_table
 from heplens.streaming.jobs import stream_step_losses
@@ -58,3 +61,11 @@ def test_only_repeated_paths_move_their_content(spark, sf0001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
     assert files.where(F.col("content").isNull()).count() == 0
+
+
+def test_stored_rasters_lie_in_small_row_groups(spark, sf001):
+    samples = image_jobs.accepted(spark, sf001)
+    files = [pq.ParquetFile(local_path(f)).metadata for f in samples.inputFiles()]
+    with_pixels = [f for f in files if "raster" in f.schema.names]
+    assert sum(f.num_rows for f in with_pixels) == samples.count() > 32
+    assert max(f.row_group(i).num_rows for f in with_pixels for i in range(f.num_row_groups)) <= 32
