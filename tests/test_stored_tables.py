@@ -69,3 +69,10 @@ def test_stored_rasters_lie_in_small_row_groups(spark, sf001):
     with_pixels = [f for f in files if "raster" in f.schema.names]
     assert sum(f.num_rows for f in with_pixels) == samples.count() > 32
     assert max(f.row_group(i).num_rows for f in with_pixels for i in range(f.num_row_groups)) <= 32
+
+
+def test_ingested_samples_lie_in_small_row_groups(spark, sf001, scratch):
+    samples = images.ingest_image_archives(read_table(spark, sf001, "image_blobs"), f"{scratch}/samples", f"{scratch}/bad")
+    files = [pq.ParquetFile(local_path(f)).metadata for f in samples.inputFiles()]
+    assert sum(f.num_rows for f in files) > 32
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 32
