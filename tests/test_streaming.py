@@ -107,3 +107,15 @@ def test_plateau_rule_names_the_epochs_of_reductions():
     history = list(enumerate([0.5, None, 0.5, 0.4, 0.5, 0.6, 0.6, 0.6, 0.6, 0.6]))
     assert plateaus.judge(history, 1e-3, 1e-3) == (0.6, 5, 0, [4, 9], 2.5e-4)
     assert plateaus.judge([(0, None)], 1e-3, 1e-3) == (float("-inf"), None, 1, [], 1e-3)
+
+
+@pytest.mark.parametrize("name,table,key", [
+    ("live_epoch_metrics", "logit_rows", ["run_name", "stage", "epoch", "split"]),
+])
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf0001, scratch, name, table, key):
+    from heplens.plans import stream_jobs
+    split_into_files(sf0001, table, f"{scratch}/{table}.parquet", 3, 7)
+    if table == "epoch_log":
+        os.symlink(f"{sf0001}/job_submissions.parquet", f"{scratch}/job_submissions.parquet")
+    sql = {"live_plateau_watch": PLATEAU_WATCH_SQL}.get(name) or getattr(stream_jobs, name.upper() + "_SQL")
+    assert assert_same(getattr(stream_jobs, name + "_job")(spark, scratch), sql, sf0001, key) > 0
