@@ -112,6 +112,7 @@ def test_plateau_rule_names_the_epochs_of_reductions():
 @pytest.mark.parametrize("name,table,key", [
     ("live_epoch_metrics", "logit_rows", ["run_name", "stage", "epoch", "split"]),
     ("live_plateau_watch", "epoch_log", ["run_name", "stage"]),
+    ("run_progress_monitor", "logit_rows", ["run_name"]),
 ])
 def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf0001, scratch, name, table, key):
     from heplens.plans import stream_jobs
