@@ -20,6 +20,8 @@ from heplens.sources.tables import stage_table
 
 GROUP = ["run_name", "stage", "epoch", "split"]
 PASS_ATTEMPT = GROUP + ["attempt"]
+# Prediction rows that one task of the audit groups at a time.
+AUDITED_ROWS = 1 << 18
 
 
 def latest_attempt_rows(logit_rows: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
@@ -220,10 +222,13 @@ def duplicate_prediction_audit(logit_rows: DataFrame) -> DataFrame:
     One chain of narrowing aggregations, so the raw rows are grouped once:
     copies of each exact row, then rows and distinct rows per sample and
     logit value, then distinct logit values per sample (null and NaN are
-    values too; grouping keeps both), then totals per pass.
+    values too; grouping keeps both), then totals per pass.  The rows are
+    dealt by sample first, to as many tasks as keep each one's share small:
+    a single compressed file part can hold tens of millions of them.
     """
     cols = logit_rows.columns
-    copies = logit_rows.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    tasks = max(logit_rows.sparkSession.sparkContext.defaultParallelism, logit_rows.count() // AUDITED_ROWS + 1)
+    copies = logit_rows.repartition(tasks, *PASS_ATTEMPT, "sample_id").groupBy(*cols).agg(F.count("*").alias("_copies"))
     per_value = copies.groupBy(*PASS_ATTEMPT, "sample_id", "logit").agg(
         F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct"))
     per_sample = per_value.groupBy(*PASS_ATTEMPT, "sample_id").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -249,3 +250,11 @@ def test_binned_auc_holds_with_extreme_and_infinite_logits(spark):
     exact = {r.run_name: r.auc for r in metrics.roc_auc(scored).collect()}
     approx = {r.run_name: r.auc_approx for r in metrics.approx_auc_binned(scored).collect()}
     assert set(approx) == set(exact) and all(abs(approx[k] - exact[k]) <= 0.005 for k in exact)
+
+
+def test_audit_deals_rows_by_sample_to_enough_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(metrics, "AUDITED_ROWS", 1000)
+    rows = read_table(spark, sf001, "logit_rows")
+    plan = metrics.duplicate_prediction_audit(rows)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)
+    assert str(rows.count() // 1000 + 1) in dealt and len(dealt) == 2
