@@ -157,3 +157,19 @@ def test_png_diagonals_match_the_pixels_of_a_full_image():
     grey = rng.integers(0, 256, (125, 1625)).astype(np.uint8)
     assert np.array_equal(png.decode_grey(_filtered_png(grey, 0, [4])), grey)
     assert np.array_equal(png.decode_grey(_filtered_png(grey, 0, [3, 1, 0, 4, 2])), grey)
+
+
+@pytest.mark.parametrize("filled", [0.0, 0.05, 1.0])
+def test_augmented_sums_equal_those_of_the_augmented_images(filled):
+    rng = np.random.default_rng(3)
+    x = (rng.integers(1, 256, (3, 17, 12)) * (rng.random((17, 12)) < filled)).astype(np.float32) / 255
+    degrees = np.array([0, 45, 90, -90, 180, 1e-9, *rng.uniform(-60, 60, 30)])
+    hflips, vflips = rng.random((2, len(degrees))) < 0.5
+
+    def augmented(h, v, angle):
+        y = K.hflip(x) if h else x
+        return K.rotate(K.vflip(y) if v else y, angle).sum(axis=(1, 2), dtype=np.float64)
+
+    want = [augmented(*row) for row in zip(hflips, vflips, degrees)]
+    assert np.allclose(K.augmented_sums(x, hflips, vflips, degrees), want, rtol=0, atol=1e-12)
+    assert np.allclose(K.augmented_sums(x, hflips, vflips, degrees, block=1), want, rtol=0, atol=1e-12)
