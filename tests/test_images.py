@@ -210,3 +210,9 @@ def test_dataset_manifest_matches_reference_sql(spark, request, folder):
     data = request.getfixturevalue(folder)
     assert assert_same(image_jobs.dataset_manifest_job(spark, data), image_jobs.DATASET_MANIFEST_SQL, data,
                        ["archive"]) > 0
+
+
+def test_features_of_many_passes_are_computed_by_many_tasks(dec):
+    few = ingest.accepted_samples(dec).coalesce(1)
+    features = images.pass_features(few, "pad128_rot60", [(1, 0), (1, 1)])
+    assert features.select(F.spark_partition_id()).distinct().count() > 1
