@@ -7,8 +7,10 @@ mis-shaped files, junk paths and repeated rows, in two datasets.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,6 +214,14 @@ def test_dataset_manifest_matches_reference_sql(spark, request, folder):
                        ["archive"]) > 0
 
 
+def test_results_with_tensors_are_written_a_few_rows_at_a_time(dec, scratch):
+    """A writer that looks at its size only after 100 rows would hold all of these in one row group."""
+    tensors = images.resize_tensors(images.tensors_from_rasters(ingest.accepted_samples(dec)), 224, 224)
+    tensors.coalesce(1).write.option("parquet.block.size", 1 << 20).parquet(f"{scratch}/resized")
+    [file] = Path(scratch, "resized").glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups > 1
+
+
 def test_features_of_many_passes_are_computed_by_many_tasks(dec):
     few = ingest.accepted_samples(dec).coalesce(1)
     features = images.pass_features(few, "pad128_rot60", [(1, 0), (1, 1)])
