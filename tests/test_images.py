@@ -10,6 +10,7 @@ import datetime as dt
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -222,6 +223,19 @@ def test_results_with_tensors_are_written_a_few_rows_at_a_time(dec, scratch):
     assert pq.ParquetFile(file).metadata.num_row_groups > 1
 
 
+def test_python_gets_few_images_at_a_time(spark):
+    """Tensors take many times the room of the rasters they are made of, and a batch of them is held several times."""
+    @F.arrow_udf("int")
+    def batch_rows(raster: pa.Array) -> pa.Array:
+        return pa.array([len(raster)] * len(raster), pa.int32())
+
+    samples = spark.range(0, 32, 1, 1).select(
+        F.lit(13).alias("channels"), F.lit(125).alias("height"), F.lit(1625).alias("width"),
+        F.expr("cast(repeat(char(65 + id % 26), 125 * 1625) as binary)").alias("raster"))
+    images.tensors_from_rasters(samples)
+    assert samples.select(batch_rows("raster").alias("n")).agg(F.max("n")).first()[0] < 8
+
+
 def test_features_of_many_passes_are_computed_by_many_tasks(dec):
     few = ingest.accepted_samples(dec).coalesce(1)
     features = images.pass_features(few, "pad128_rot60", [(1, 0), (1, 1)])
